@@ -88,7 +88,7 @@ def logistic_xg(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def _boosted_split(spark: SparkSession, data_dir: str):
+def boosted_split(spark: SparkSession, data_dir: str):
     encoded, fitted = encoded_rows(spark, data_dir)
     split = cut_lineage(D.holdout_split(encoded, test_fraction=0.2))
     return split.where(F.col("split") == "train"), split.where(F.col("split") == "test"), fitted
@@ -96,7 +96,7 @@ def _boosted_split(spark: SparkSession, data_dir: str):
 
 def boosted_xg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default and tuned boosted trees, scored on the 80/20 holdout test rows."""
-    train, test, _ = _boosted_split(spark, data_dir)
+    train, test, _ = boosted_split(spark, data_dir)
     out = None
     for variant, params in (("default", models.BOOSTED_DEFAULT), ("tuned", models.BOOSTED_TUNED)):
         fitted = models.boosted(params).fit(train)
