@@ -14,7 +14,7 @@ from puckframe.operators import features, orientation, penalties, sequence
 from puckframe.operators import plays as plays_ops
 from puckframe.plans import common
 from puckframe.session import output_dir
-from puckframe.sources import feeds, game_ids
+from puckframe.sources import feeds, fetch, game_ids
 
 
 def ingest_game_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +66,18 @@ def missing_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return game_ids.missing_games(game_ids.expected_game_ids(seasons.distinct()), kept)
 
 
+def fetch_feeds(spark: SparkSession, data_dir: str, url_template: str, ids: DataFrame | None = None) -> DataFrame:
+    """Request one document per id (by default every missing game) and report each request.
+
+    Returns ``game_id, url, status, body, error, attempts, fetched_at``; rows
+    with status 200 carry the document, the rest say why there is none.
+    Appending :func:`puckframe.sources.fetch.fetched_documents` of the result
+    to the stored documents completes the next ingest.
+    """
+    wanted = missing_games(spark, data_dir).select("game_id") if ids is None else ids
+    return fetch.fetch_documents(wanted, url_template)
+
+
 def shot_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return common.shots(spark, data_dir).select(*plays_ops.SHOT_COLUMNS)
 
