@@ -17,14 +17,20 @@ and 4 refer to the same materialized rows, even after a lost executor.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
-from pyspark import TaskContext
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from puckframe.session import cut_lineage
 
+# Functions of this module run inside Spark tasks; ship them by value so the
+# executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 PID = "_pid"
 
 

@@ -234,6 +234,11 @@ def read_ensemble(spark, model, n_features: int) -> Ensemble:
     return ensemble_from_nodes(nodes, list(model.treeWeights), n_features)
 
 
+def _share(rows: DataFrame, ensemble: Ensemble):
+    """Broadcast the ensemble as plain arrays, so executors need no copy of this package."""
+    return rows.sparkSession.sparkContext.broadcast(dict(vars(ensemble)))
+
+
 def _chunks(pdf: pd.DataFrame, size: int = ROW_CHUNK):
     for start in range(0, len(pdf), size):
         yield pdf.iloc[start : start + size]
@@ -241,14 +246,13 @@ def _chunks(pdf: pd.DataFrame, size: int = ROW_CHUNK):
 
 def staged_margins(rows: DataFrame, ensemble: Ensemble, stages: list[int], keep: list[str]) -> DataFrame:
     """Margin after the first ``k`` trees for each ``k`` in ``stages``: long rows ``(keep, n_trees, margin)``."""
-    spark = rows.sparkSession
-    shared = spark.sparkContext.broadcast(ensemble)
+    shared = _share(rows, ensemble)
     key_fields = [f for f in rows.select(*keep).schema.fields]
     schema = T.StructType(key_fields + [T.StructField("n_trees", T.IntegerType()), T.StructField("margin", T.DoubleType())])
     wanted = sorted(set(stages))
 
     def run(batches):
-        ens = shared.value
+        ens = Ensemble(**shared.value)
         for pdf in batches:
             for part in _chunks(pdf):
                 x = np.stack(part["_x"].to_numpy()).astype(float)
@@ -264,8 +268,7 @@ def staged_margins(rows: DataFrame, ensemble: Ensemble, stages: list[int], keep:
 
 def shap_values(rows: DataFrame, ensemble: Ensemble, names: list[str], keep: list[str]) -> DataFrame:
     """Long rows ``(keep, feature, contribution)``: one per row and design slot."""
-    spark = rows.sparkSession
-    shared = spark.sparkContext.broadcast(ensemble)
+    shared = _share(rows, ensemble)
     key_fields = [f for f in rows.select(*keep).schema.fields]
     schema = T.StructType(
         key_fields + [T.StructField("feature", T.StringType()), T.StructField("contribution", T.DoubleType())]
@@ -273,7 +276,7 @@ def shap_values(rows: DataFrame, ensemble: Ensemble, names: list[str], keep: lis
     labels = np.asarray(names, dtype=object)
 
     def run(batches):
-        ens = shared.value
+        ens = Ensemble(**shared.value)
         for pdf in batches:
             for part in _chunks(pdf):
                 x = np.stack(part["_x"].to_numpy()).astype(float)
