@@ -193,7 +193,10 @@ def percentiles(scored: DataFrame, group_cols: list[str] = MODEL_KEY, ks: int =
     k_to = F.when(n1 == 0, F.lit(ks)).otherwise(
         F.least(F.lit(ks), F.ceil(F.lit(ks) * (F.col("last") + 1) / n1).cast("int"))
     )
-    covers = lambda pos: (pos >= F.col("first")) & (pos <= F.col("last"))
+
+    def covers(pos):
+        return (pos >= F.col("first")) & (pos <= F.col("last"))
+
     needed = F.filter(
         F.sequence(k_from.cast("int"), k_to.cast("int")),
         lambda k: covers(lo_of(k)) | covers(hi_of(k)),
