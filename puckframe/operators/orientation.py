@@ -8,9 +8,10 @@ whole input (``scope='all'``); a live game is checked on its own
 (``scope='game'``), so one mirrored game is repaired without touching the
 others.
 
-The whole-input check is a one-row aggregate used as a scalar subquery, so
-it adds no join and no driver round trip.  The per-game check is a window
-over the game partition, which the shot table already has.
+The whole-input check is a one-row aggregate joined back through a
+broadcast on a constant key: the single row goes to every task, the shots
+are not shuffled, and nothing is gathered on the driver.  The per-game
+check is a window over the game partition, which the shot table already has.
 """
 
 from __future__ import annotations
@@ -38,9 +39,13 @@ def shot_geometry(shots: DataFrame, scope: str = "all", geometric: bool = False)
     with_d = _flip_distances(shots)
     if scope == "all":
         check = with_d.where(F.col("rink_side").isNotNull()).agg(
-            F.coalesce(F.avg("_d_flip") < F.avg("_d"), F.lit(False)).alias("flip")
+            F.coalesce(F.avg("_d_flip") < F.avg("_d"), F.lit(False)).alias("_flip")
         )
-        flip = check.scalar()
+        # A one-row table: broadcast and joined on a constant key.
+        with_d = with_d.withColumn("_one", F.lit(1)).join(
+            F.broadcast(check.withColumn("_one", F.lit(1))), "_one"
+        ).drop("_one")
+        flip = F.col("_flip")
     elif scope == "game":
         by_game = Window.partitionBy("game_id")
         sided = F.col("rink_side").isNotNull()
@@ -50,7 +55,7 @@ def shot_geometry(shots: DataFrame, scope: str = "all", geometric: bool = False)
     else:
         raise ValueError(f"scope must be 'all' or 'game', not {scope!r}")
     net_side = F.when(flip, G.opposite_side("rink_side")).otherwise(F.col("rink_side"))
-    out = with_d.withColumn("net_side", net_side).drop("_d", "_d_flip")
+    out = with_d.withColumn("net_side", net_side).drop("_d", "_d_flip", "_flip")
     nx = G.net_x("net_side")
     return out.withColumns(
         {

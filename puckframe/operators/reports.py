@@ -180,12 +180,12 @@ def joint_histogram(shots: DataFrame, n_bins: int = 20) -> DataFrame:
             F.when(eq, F.col(hi) + 0.5).otherwise(F.col(hi)).alias(hi),
         ]
 
-    bounds = stats.select(*widen("dlo", "dhi"), *widen("alo", "ahi"))
-    # The bounds are one-row scalar subqueries: no join, nothing gathered on the driver.
-    dlo, dhi, alo, ahi = (bounds.select(c).scalar() for c in ("dlo", "dhi", "alo", "ahi"))
-    binned = pts.select(
-        equal_width_bin(F.col("d"), dlo, dhi, n_bins).alias("distance_bin"),
-        equal_width_bin(F.col("a"), alo, ahi, n_bins).alias("angle_bin"),
+    bounds = stats.select(*widen("dlo", "dhi"), *widen("alo", "ahi"), F.lit(1).alias("_one"))
+    # The bounds are one row: broadcast and joined on a constant key, nothing gathered on the driver.
+    with_bounds = pts.withColumn("_one", F.lit(1)).join(F.broadcast(bounds), "_one")
+    binned = with_bounds.select(
+        equal_width_bin(F.col("d"), F.col("dlo"), F.col("dhi"), n_bins).alias("distance_bin"),
+        equal_width_bin(F.col("a"), F.col("alo"), F.col("ahi"), n_bins).alias("angle_bin"),
     )
     counts = binned.groupBy("distance_bin", "angle_bin").agg(F.count("*").alias("n"))
     cells = pts.sparkSession.range(n_bins * n_bins).select(

@@ -17,8 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from puckframe.functions import geometry as G
+from puckframe.session import cut_lineage
 
 CELL_KEYS = ["y_mid", "goal_mid"]
+# Shot columns the map pipeline reads.
+MAP_COLUMNS = ["season", "team_shot", "game_id", "rink_side", "x_shot", "y_shot"]
 
 
 def attack_coordinates(shots: DataFrame) -> DataFrame:
@@ -151,7 +154,14 @@ def excess_shot_map(team_rates: DataFrame, league_rates: DataFrame) -> DataFrame
 
 
 def excess_shot_map_from_shots(shots: DataFrame) -> DataFrame:
-    """The whole map pipeline from located shots (with ``rink_side``)."""
+    """The whole map pipeline from located shots (with ``rink_side``).
+
+    The team counts, the games per team and the league's games all start
+    from the shots; the few columns they use are materialized once to the
+    shared checkpoint folder, so the game documents are read and
+    de-duplicated once rather than once per branch.
+    """
+    shots = cut_lineage(shots.select(*MAP_COLUMNS))
     cells = attack_coordinates(shots)
     return excess_shot_map(
         team_shot_rate(cells, games_per_team(shots)), league_shot_rate(cells, shots)

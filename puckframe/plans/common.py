@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from puckframe.operators import features, orientation
 from puckframe.operators import plays as plays_ops
-from puckframe.session import read_table, table_path
+from puckframe.session import cut_lineage, read_table, table_path
 from puckframe.sources import feeds
 
 
@@ -23,6 +23,16 @@ def plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return plays_ops.flatten_plays(kept_games(spark, data_dir))
 
 
+def shared_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays materialized once to the shared folder.
+
+    For jobs that read the plays in several branches (penalties, goals,
+    shots): the documents are read, de-duplicated and exploded once, and
+    each branch reads only the play columns it uses.
+    """
+    return cut_lineage(plays(spark, data_dir))
+
+
 def shots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Located shots and goals of kept games."""
     return plays_ops.shot_events(plays(spark, data_dir))
@@ -33,11 +43,20 @@ def shots_with_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shots_with_geometry(spark: SparkSession, data_dir: str, scope: str = "all") -> DataFrame:
-    return orientation.shot_geometry(shots(spark, data_dir), scope=scope)
+    """Shots with net side, distance and angle.
+
+    The whole-input orientation check reads the shots twice (its aggregate,
+    then every row), so the shots are materialized once first and the game
+    documents are read and de-duplicated a single time.
+    """
+    base = shots(spark, data_dir)
+    if scope == "all":
+        base = cut_lineage(base)
+    return orientation.shot_geometry(base, scope=scope)
 
 
 def tidy_shots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.tidy_shots(plays(spark, data_dir))
+    return features.tidy_shots(shared_plays(spark, data_dir))
 
 
 def shot_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -128,16 +128,16 @@ def change_in_shot_angle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def penalty_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return penalties.penalty_intervals(common.plays(spark, data_dir))
+    return penalties.penalty_intervals(common.shared_plays(spark, data_dir))
 
 
 def skaters_on_ice(spark: SparkSession, data_dir: str) -> DataFrame:
-    plays = common.plays(spark, data_dir)
+    plays = common.shared_plays(spark, data_dir)
     return penalties.skaters_on_ice(plays, penalties.penalty_intervals(plays))
 
 
 def power_play_clock(spark: SparkSession, data_dir: str) -> DataFrame:
-    plays = common.plays(spark, data_dir)
+    plays = common.shared_plays(spark, data_dir)
     return penalties.power_play_clock(plays, penalties.penalty_intervals(plays))
 
 
@@ -159,7 +159,7 @@ def shot_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def basic_shots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The basic shot table, exported as CSV (coordinates as ``[x, y]`` text)."""
-    table = features.basic_shots(common.plays(spark, data_dir))
+    table = features.basic_shots(common.shared_plays(spark, data_dir))
     out = output_dir(spark, "exports", "basic_shots")
     (
         table.withColumns(

@@ -64,12 +64,14 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` to the reliable checkpoint folder and cut its lineage.
+    """Write ``df`` as Parquet to a fresh folder under the shared folder and read it back.
 
     Used where later steps read a result more than once and a recomputation
-    after a lost executor must see the same rows.
+    after a lost executor must see the same rows.  Unlike an RDD checkpoint,
+    the rows are computed once (a reliable checkpoint computes them a second
+    time to write them), and later reads prune columns and push filters down.
     """
     spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(os.path.join(shared_dir(spark), "checkpoints"))
-    return df.checkpoint(eager=True)
+    path = scratch_dir(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
