@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from puckframe.operators import evaluation, predictions
 from puckframe.plans import common
-from puckframe.session import output_dir
+from puckframe.session import cut_lineage, output_dir
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,8 +19,14 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current score per shot and model with its play and label, materialized once.
+
+    Every evaluation reads these rows in more than one branch (class totals
+    and running counts, percentiles and bands), so they are written to the
+    shared folder first and the game documents are read a single time.
+    """
     current = predictions.compact_predictions(_log(spark, data_dir))
-    return predictions.scored_plays(current, common.plays(spark, data_dir))
+    return cut_lineage(predictions.scored_plays(current, common.plays(spark, data_dir)))
 
 
 def prediction_log_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
