@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from puckframe.operators import evaluation, predictions
 from puckframe.plans import common
-from puckframe.session import cut_lineage, output_dir
+from puckframe.session import cut_lineage, dataset_dir
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_log_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the log into the keyed current-scores table and return the new snapshot."""
-    table_dir = output_dir(spark, "warehouse", "current_scores")
+    table_dir = dataset_dir(spark, data_dir, "warehouse", "current_scores")
     return predictions.upsert_current_scores(spark, _log(spark, data_dir), table_dir)
 
 
@@ -85,7 +85,7 @@ def log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_metrics(spark: SparkSession, data_dir: str, run: str = "prediction-log") -> DataFrame:
     """Append the run's metrics to the metrics table (replacing an earlier copy of the run)."""
-    table_dir = output_dir(spark, "warehouse", "run_metrics")
+    table_dir = dataset_dir(spark, data_dir, "warehouse", "run_metrics")
     evaluation.write_run_metrics(evaluation.metrics_long(scored_rows(spark, data_dir), run), table_dir)
     stored = spark.read.parquet(table_dir)
     return stored.where(stored.run == run).select("run", "model_name", "model_version", "metric", "value")

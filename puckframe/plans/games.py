@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from puckframe.operators import features, orientation, penalties, sequence
 from puckframe.operators import plays as plays_ops
 from puckframe.plans import common
-from puckframe.session import output_dir
+from puckframe.session import dataset_dir
 from puckframe.sources import feeds, fetch, game_ids
 
 
@@ -25,7 +25,7 @@ def ingest_game_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the games table read back from storage.
     """
     docs = common.game_documents(spark, data_dir)
-    out = output_dir(spark, "warehouse")
+    out = dataset_dir(spark, data_dir, "warehouse")
     feeds.feed_quarantine(docs).write.mode("overwrite").parquet(f"{out}/feed_quarantine")
     kept = feeds.kept_games(docs)
     feeds.write_games(kept, plays_ops.flatten_plays(kept).select(*plays_ops.PLAY_COLUMNS), out)
@@ -143,14 +143,14 @@ def power_play_clock(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tidy_shots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tidy shot table, written per season under the shared folder."""
-    out = output_dir(spark, "warehouse", "tidy_shots")
+    out = dataset_dir(spark, data_dir, "warehouse", "tidy_shots")
     common.tidy_shots(spark, data_dir).write.mode("overwrite").partitionBy("season").parquet(out)
     return spark.read.parquet(out)
 
 
 def shot_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shot feature table, written per season under the shared folder."""
-    out = output_dir(spark, "warehouse", "shot_features")
+    out = dataset_dir(spark, data_dir, "warehouse", "shot_features")
     common.shot_features(spark, data_dir).write.mode("overwrite").partitionBy("season").parquet(
         out
     )
@@ -160,7 +160,7 @@ def shot_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def basic_shots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The basic shot table, exported as CSV (coordinates as ``[x, y]`` text)."""
     table = features.basic_shots(common.shared_plays(spark, data_dir))
-    out = output_dir(spark, "exports", "basic_shots")
+    out = dataset_dir(spark, data_dir, "exports", "basic_shots")
     (
         table.withColumns(
             {

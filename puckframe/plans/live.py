@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from puckframe.plans import common
-from puckframe.session import output_dir, scratch_dir, table_path
+from puckframe.session import dataset_dir, scratch_dir, table_path
 from puckframe.sources import registry
 from puckframe.streaming import live
 
@@ -72,6 +72,6 @@ def stream_model_swap(spark: SparkSession, data_dir: str) -> DataFrame:
     log = registry.replay_model_switches(
         common.table(spark, data_dir, "model_requests"), common.table(spark, data_dir, "model_versions")
     )
-    out = output_dir(spark, "warehouse", "model_switch_log")
+    out = dataset_dir(spark, data_dir, "warehouse", "model_switch_log")
     log.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)

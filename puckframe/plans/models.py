@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from puckframe.operators import design as D
 from puckframe.operators import evaluation, models
 from puckframe.plans import common
-from puckframe.session import cut_lineage, output_dir
+from puckframe.session import cut_lineage, dataset_dir
 
 LOGISTIC_SETS = {
     "distance": ["shot_distance"],
@@ -36,14 +36,14 @@ def encoded_rows(spark: SparkSession, data_dir: str):
 
 def feature_set_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the design rows as CSV with a header and return them read back."""
-    out = output_dir(spark, "exports", "feature_set")
+    out = dataset_dir(spark, data_dir, "exports", "feature_set")
     D.export_csv(D.feature_table(common.shot_features(spark, data_dir)), out)
     return D.read_export(spark, out)
 
 
 def one_hot_design(spark: SparkSession, data_dir: str) -> DataFrame:
     encoded, fitted = encoded_rows(spark, data_dir)
-    store = models.ModelStore(output_dir(spark, "models"))
+    store = models.ModelStore(dataset_dir(spark, data_dir, "models"))
     store.save(fitted, "design-encoder", "1")
     return D.as_array(encoded)
 
@@ -157,7 +157,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str, name: str = "xg-boosted-
     rows = design_rows(spark, data_dir)
     pipeline = Pipeline(stages=[*D.encoder().getStages(), models.boosted(models.BOOSTED_TUNED)])
     fitted = pipeline.fit(rows.withColumn("label", F.col(D.LABEL).cast("double")))
-    store = models.ModelStore(output_dir(spark, "models"))
+    store = models.ModelStore(dataset_dir(spark, data_dir, "models"))
     store.save(fitted, name, version)
     reloaded = store.load(name, version)
     before = models.score(fitted, rows).withColumnRenamed("score", "score_before")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from puckframe.operators import shotmaps
 from puckframe.plans import common
-from puckframe.session import output_dir
+from puckframe.session import dataset_dir
 
 
 def attack_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def excess_shot_map(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the stored map, so later steps read it without recomputing.
     """
     table = shotmaps.excess_shot_map_from_shots(common.shots(spark, data_dir))
-    out = output_dir(spark, "warehouse", "excess_shot_map")
+    out = dataset_dir(spark, data_dir, "warehouse", "excess_shot_map")
     table.write.mode("overwrite").partitionBy("season").parquet(out)
     return spark.read.parquet(out).select(
         "season",

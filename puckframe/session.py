@@ -9,7 +9,9 @@ names a machine-local folder; callers that run without a cluster setting
 
 from __future__ import annotations
 
+import hashlib
 import os
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +60,20 @@ def output_dir(spark: SparkSession, *parts: str) -> str:
     return os.path.join(shared_dir(spark), "puckframe", *parts)
 
 
+def dataset_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """A folder for durable output derived from the input tables in ``data_dir``.
+
+    Outputs of different inputs live apart (the folder name is the input
+    folder's name plus a hash of its full path), so upserts and appends
+    merge only rows from the same source, and a rerun on the same input
+    finds its own earlier output.
+    """
+    source = data_dir.rstrip("/")
+    tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:10]
+    name = re.sub(r"[^A-Za-z0-9_.-]", "_", os.path.basename(source)) or "data"
+    return output_dir(spark, "datasets", f"{name}-{tag}", *parts)
+
+
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the shared folder for one run."""
     return output_dir(spark, "scratch", f"{purpose}-{uuid.uuid4().hex[:12]}")
