@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from puckframe.llm.components import smallest_reachable
-from puckframe.llm.words import hashed_windows, hashed_words, mix
+from puckframe.llm.words import hashed_windows, hashed_words, mix, packed, range_edges, unpacked
 from puckframe.session import cut_lineage, read_table
 
 #: Words that a task holds before it deals their shingles out.
@@ -123,15 +123,6 @@ def _verified(pairs: DataFrame, members: DataFrame, threshold_pct: int) -> DataF
     return both.where((100 + threshold_pct) * common >= threshold_pct * (F.col("n_a") + F.col("n_b"))).select("a", "b")
 
 
-def _planes(values: np.ndarray) -> bytes:
-    """Sorted numbers byte plane by byte plane: high planes repeat, so shuffles compress them."""
-    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
-
-
-def _numbers(planes: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
-
-
 def _dealer(size: int, buckets: int):
     """Task function: documents to rows of shingles by hash range, and a row about each chunk of documents."""
 
@@ -184,8 +175,8 @@ def _deal_chunk(chunk: int, held: list, size: int, buckets: int) -> Iterator[pa.
     sent = about["first"][owners]
     keys, owners = keys[sent], owners[sent]
 
-    edges = np.searchsorted(keys, np.array([(b << 64) // buckets for b in range(buckets)], dtype=np.uint64)).tolist() + [len(keys)]
-    rows = [(b, _planes(keys[i:j]), owners[i:j].astype(np.uint16 if len(ids) <= 65536 else np.uint32).tobytes()) for b, (i, j) in enumerate(zip(edges, edges[1:])) if j > i]
+    edges = range_edges(keys, buckets)
+    rows = [(b, packed(keys[i:j]), owners[i:j].astype(np.uint16 if len(ids) <= 65536 else np.uint32).tobytes()) for b, (i, j) in enumerate(zip(edges, edges[1:])) if j > i]
     yield _dealt([(b, chunk, k, o, None, None) for b, k, o in rows] + [(chunk % buckets, chunk, None, None, None, about.tobytes())])
 
 
@@ -206,7 +197,7 @@ def _count_owners(table: pa.Table) -> pa.Table:
     dealt = [r for r in rows if r["keys"] is not None]
     out = [tuple(r.values()) for r in rows if r["keys"] is None]
     if dealt:
-        each = [_numbers(r["keys"]) for r in dealt]
+        each = [unpacked(r["keys"]) for r in dealt]
         keys = np.concatenate(each)
         order = np.argsort(keys, kind="stable")
         ordered = keys[order]
@@ -221,7 +212,7 @@ def _count_owners(table: pa.Table) -> pa.Table:
             shared = count > 1
             if shared.any():
                 owners = _owners(r["keys"], r["owners"])[shared].astype(np.uint32)
-                out.append((r["bucket"], r["chunk"], _planes(own[shared]), owners.tobytes(), count[shared].tobytes(), None))
+                out.append((r["bucket"], r["chunk"], packed(own[shared]), owners.tobytes(), count[shared].tobytes(), None))
     return pa.Table.from_batches([_dealt(out)])
 
 
@@ -232,7 +223,7 @@ def _chooser(threshold_pct: int):
         rows = table.to_pylist()
         about = np.frombuffer(next(r["about"] for r in rows if r["about"] is not None), _ABOUT)
         dealt = [r for r in rows if r["keys"] is not None]
-        keys = np.concatenate([_numbers(r["keys"]) for r in dealt] or [np.empty(0, np.uint64)])
+        keys = np.concatenate([unpacked(r["keys"]) for r in dealt] or [np.empty(0, np.uint64)])
         owners = np.concatenate([np.frombuffer(r["owners"], np.uint32) for r in dealt] or [np.empty(0, np.uint32)])
         counts = np.concatenate([np.frombuffer(r["counts"], np.uint32) for r in dealt] or [np.empty(0, np.uint32)])
         shared = np.bincount(owners, minlength=len(about))

@@ -78,3 +78,17 @@ def hashed_windows(words: np.ndarray, size: int) -> np.ndarray:
     for k in range(size):
         total = mix(total * _ODD[3] + words[k : k + count])
     return total
+
+
+def packed(values: np.ndarray) -> bytes:
+    """64-bit numbers byte plane by byte plane: in sorted or small numbers the high planes repeat, so shuffles compress them."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(planes: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+
+
+def range_edges(keys: np.ndarray, ranges: int) -> list[int]:
+    """Where each of so many equal hash ranges begins in sorted keys, and the end."""
+    return np.searchsorted(keys, np.array([(r << 64) // ranges for r in range(ranges)], dtype=np.uint64)).tolist() + [len(keys)]
