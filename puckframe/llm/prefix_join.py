@@ -81,8 +81,10 @@ def _links(kinds: DataFrame, threshold_pct: int) -> DataFrame:
     groups = members.groupBy("n", "group_key").agg(F.first("prefix").alias("prefix"), F.max(F.struct("typical", "id")).alias("best"))
     postings = groups.select("n", "group_key", "best", F.explode("prefix").alias("shingle"), _band(F.col("n")).alias("band"))
 
-    leaders = postings.groupBy("shingle", "band").agg(F.max("best").alias("leader"))
-    chosen = postings.join(leaders, ["shingle", "band"]).groupBy("n", "group_key").agg(F.max("leader").alias("leader"))
+    leaders = postings.groupBy("shingle", "band").agg(F.max(F.struct("best.typical", "best.id", "n")).alias("leader"))
+    leaders = leaders.select("shingle", "leader", F.explode(F.sequence(F.col("band") - 1, F.col("band") + 1)).alias("band"))
+    near = postings.join(leaders, ["shingle", "band"]).where(100 * F.least("n", "leader.n") >= threshold_pct * F.greatest("n", "leader.n"))
+    chosen = near.groupBy("n", "group_key").agg(F.max("leader").alias("leader"))
     stars = members.select("id", "n", "group_key").join(chosen, ["n", "group_key"]).select(F.col("leader.id").alias("a"), F.col("id").alias("b"))
     first = cut_lineage(_verified(stars.where("a != b"), members, threshold_pct))
     reached = smallest_reachable(first)
@@ -100,7 +102,10 @@ def _links(kinds: DataFrame, threshold_pct: int) -> DataFrame:
     ).select("shingle", "class_a", "class_b")
     left, right = (open_parts.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("class", "n", "group_key"))) for side in "ab")
     pairs = classes.join(left, ["shingle", "class_a"]).join(right, ["shingle", "class_b"]).where(_sizes_fit(threshold_pct))
-    pairs = pairs.select("class_a", "n_a", "group_key_a", "class_b", "n_b", "group_key_b").distinct()
+    # Linked sets share this many of the shingles in their prefixes.
+    least = lambda n: F.ceil(F.col(n) * threshold_pct / 100)
+    shared = F.ceil((F.col("n_a") + F.col("n_b")) * threshold_pct / (100 + threshold_pct)) - F.greatest(least("n_a"), least("n_b")) + 1
+    pairs = pairs.groupBy("class_a", "n_a", "group_key_a", "class_b", "n_b", "group_key_b").agg(F.count("*").alias("common")).where(F.col("common") >= shared)
     left, right = (classed.select(*(F.col(c).alias(f"{c}_{side}") for c in ("id", "n", "group_key", "class"))) for side in "ab")
     pairs = pairs.join(left, ["n_a", "group_key_a", "class_a"]).join(right, ["n_b", "group_key_b", "class_b"])
     return first.union(_verified(pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")), members, threshold_pct))
