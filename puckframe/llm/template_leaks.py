@@ -29,37 +29,35 @@ UNITS = ("mm", "cm", "m", "km", "inches", "inch", "feet", "foot", "miles", "mile
 _PUNCTUATION = ".,;:!?()[]{}\"'*_$€£%+-"
 
 
-def _template(words: str) -> Column:
-    """Placeholders, or the plain word in lower case, for an array of words.
+def _templates(texts: DataFrame, key: str) -> DataFrame:
+    """Words and template of each text: key, words, plain (placeholders, or the plain word in lower case).
 
     A capital letter marks a name unless a sentence may begin there.
     """
+    # Each step names what later steps use more than once, so that it is computed once.
+    split = texts.select(key, F.filter(F.split("text", r"[ \t-\r]+"), lambda w: w != "").alias("words"))
+    bare = split.withColumn("bare", F.transform("words", lambda w: F.btrim(w, F.lit(_PUNCTUATION))))
+    lower = bare.withColumn("lower", F.transform("bare", lambda w: F.lower(w)))
 
     def canonical(word: Column, i: Column) -> Column:
-        bare = F.btrim(word, F.lit(_PUNCTUATION))
-        lower = F.lower(bare)
-        before = F.get(words, i - 1)
-        return (
-            F.when(F.ascii(bare).between(48, 57), NUMBER)
-            .when((F.ascii(bare) != F.ascii(lower)) & ~F.coalesce(F.right(before, F.lit(1)).isin(".", "!", "?", ":", "|"), F.lit(True)), NAME)
-            .when(lower.isin(*UNITS) & F.ascii(F.btrim(before, F.lit(_PUNCTUATION))).between(48, 57), UNIT)
-            .otherwise(lower)
-        )
+        first, before = F.ascii(F.get("bare", i)), F.get("words", i - 1)
+        after_number = F.ascii(F.get("bare", i - 1)).between(48, 57)
+        name = (first != F.ascii(word)) & ~F.coalesce(F.right(before, F.lit(1)).isin(".", "!", "?", ":", "|"), F.lit(True))
+        return F.when(first.between(48, 57), NUMBER).when(name, NAME).when(after_number & word.isin(*UNITS), UNIT).otherwise(word)
 
-    return F.transform(words, canonical)
+    return lower.select(key, "words", F.transform("lower", canonical).alias("plain"))
 
 
 def _windows(texts: DataFrame, key: str) -> DataFrame:
     """Template windows of the texts: key, place, window (hash), own (its words)."""
-    # Each step names what later steps use more than once, so that it is computed once.
-    split = texts.select(key, F.filter(F.split("text", r"[ \t-\r]+"), lambda w: w != "").alias("words")).withColumn("plain", _template("words"))
-    starts = F.slice("plain", 1, F.greatest(F.size("plain") - (WINDOW - 1), F.lit(0)))
+    hashed = _templates(texts, key).withColumn("hashes", F.transform("plain", lambda w: F.xxhash64(w)))
+    starts = F.slice("hashes", 1, F.greatest(F.size("hashes") - (WINDOW - 1), F.lit(0)))
 
     def window(first: Column, i: Column) -> Column:
-        parts = [first, *(F.get("plain", i + k) for k in range(1, WINDOW))]
+        parts = [first, *(F.get("hashes", i + k) for k in range(1, WINDOW))]
         return F.struct(i.alias("place"), F.xxhash64(*parts).alias("window"), F.slice("words", i + 1, WINDOW).alias("own"))
 
-    return split.select(key, F.explode(F.transform(starts, window)).alias("at")).select(key, "at.*")
+    return hashed.select(key, F.explode(F.transform(starts, window)).alias("at")).select(key, "at.*")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -74,7 +72,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     slot = lambda word: word.isin(NUMBER, NAME, UNIT)
     # The first word of a window has no word before it, so the slots come from the whole item's template.
     items = items.withColumnsRenamed({"place": "item_place", "own": "item_own"})
-    plain = benchmark.select("item_id", F.filter(F.split("text", r"[ \t-\r]+"), lambda w: w != "").alias("words")).withColumn("plain", _template("words")).dropDuplicates(["item_id"])
+    plain = _templates(benchmark, "item_id").dropDuplicates(["item_id"])
     items = items.join(plain.select("item_id", "plain"), "item_id").withColumn("kinds", F.slice("plain", F.col("item_place") + 1, WINDOW)).drop("plain")
     items = items.where(F.size(F.filter("kinds", lambda w: ~slot(w))) >= LEAST_PLAIN).dropDuplicates(["item_id", "item_place"])
     items = cut_lineage(items)
