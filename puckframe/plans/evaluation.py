@@ -86,6 +86,7 @@ def log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_metrics(spark: SparkSession, data_dir: str, run: str = "prediction-log") -> DataFrame:
     """Append the run's metrics to the metrics table (replacing an earlier copy of the run)."""
     table_dir = dataset_dir(spark, data_dir, "warehouse", "run_metrics")
-    evaluation.write_run_metrics(evaluation.metrics_long(scored_rows(spark, data_dir), run), table_dir)
-    stored = spark.read.parquet(table_dir)
+    metrics = evaluation.metrics_long(scored_rows(spark, data_dir), run)
+    evaluation.write_run_metrics(metrics, table_dir)
+    stored = spark.read.schema(metrics.schema).parquet(table_dir)  # else a run named 001 is read as a number
     return stored.where(stored.run == run).select("run", "model_name", "model_version", "metric", "value")

@@ -42,19 +42,19 @@ def latest_shot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_new_shots(spark: SparkSession, data_dir: str) -> DataFrame:
     scorer = _run(spark, data_dir)
-    return scorer.table(spark, "new_shots").select(*live.NEW_SHOT_COLUMNS)
+    return scorer.first_shots(spark, "new_shots").select(*live.NEW_SHOT_COLUMNS)
 
 
 def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     scorer = _run(spark, data_dir, with_model=True)
-    return scorer.table(spark, "scored_shots").select(
+    return scorer.first_shots(spark, "scored_shots").select(
         "game_id", "event_idx", "model_name", "model_version", "shot_distance", "shot_angle", "xg"
     )
 
 
 def stream_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
     scorer = _run(spark, data_dir, with_model=True)
-    return live.scoreboard(scorer.table(spark, "poll_summary"), scorer.table(spark, "scored_shots"))
+    return live.scoreboard(scorer.table(spark, "poll_summary"), scorer.first_shots(spark, "scored_shots"))
 
 
 def stream_shot_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -153,10 +153,11 @@ def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str, name: str = "xg-boosted-tuned", version: str = "local-1") -> DataFrame:
-    """Fit the tuned boosted pipeline (encoder included), store it, reload it and score every row."""
+    """Fit the tuned boosted pipeline (encoder included) on the holdout's train rows, store it, reload it and score every row."""
     rows = design_rows(spark, data_dir)
     pipeline = Pipeline(stages=[*D.encoder().getStages(), models.boosted(models.BOOSTED_TUNED)])
-    fitted = pipeline.fit(rows.withColumn("label", F.col(D.LABEL).cast("double")))
+    train = D.holdout_split(rows, test_fraction=0.2).where(F.col("split") == "train").drop("split")
+    fitted = pipeline.fit(train.withColumn("label", F.col(D.LABEL).cast("double")))
     store = models.ModelStore(dataset_dir(spark, data_dir, "models"))
     store.save(fitted, name, version)
     reloaded = store.load(name, version)

@@ -42,11 +42,14 @@ def parse_polls(polls: DataFrame) -> DataFrame:
         "body", schemas.POLL_BODY_SCHEMA, {"columnNameOfCorruptRecord": schemas.CORRUPT_FIELD, "mode": "PERMISSIVE"}
     )
     parsed = polls.withColumn("doc", doc)
-    object_text = F.ltrim(F.col("body")).startswith("{")
+    # The parser skips text after a value, so the body is read as the only element of an array.
+    elements = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
+    first, second = (F.variant_get(elements, f"$[{i}]", "variant") for i in (0, 1))
+    one_object = F.schema_of_variant(first).startswith("OBJECT") & second.isNull()
     reason = (
         F.when((F.col("http_status") != HTTP_OK) | F.col("body").isNull(), F.lit("http_error"))
         .when(
-            F.col("doc").isNull() | F.col(f"doc.{schemas.CORRUPT_FIELD}").isNotNull() | ~object_text,
+            F.col("doc").isNull() | ~F.coalesce(one_object, F.lit(False)),
             F.lit("bad_json"),
         )
         .otherwise(feeds.invalid_reason(F.col("doc")))
@@ -128,7 +131,7 @@ class LiveScorer:
     """Sinks and per-batch logic of the live scoring stream.
 
     ``root`` is a folder under the shared checkpoint location; the stream's
-    own checkpoint, the seen-shot table and every output live below it.
+    own checkpoint, and every output live below it.
     """
 
     def __init__(self, root: str, model: dict | None = None, with_features: bool = False):
@@ -144,16 +147,7 @@ class LiveScorer:
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("batch_id").parquet(self.path(name))
 
-    def _earlier(self, spark: SparkSession, name: str, batch_id: int) -> DataFrame | None:
-        jvm = spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(p):
-            return None
-        return spark.read.parquet(self.path(name)).where(F.col("batch_id") != batch_id)
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         parsed = parse_polls(batch).persist()
         try:
             self._write(
@@ -167,17 +161,15 @@ class LiveScorer:
                 DOC_KEY, "event_idx", "snapshot_id", "received_at", "period", "period_time", "team_shot",
                 "is_goal", "x_shot", "y_shot", "shot_type", "shot_distance", "shot_angle",
             )
-            first = first_appearances(candidates)
-            seen = self._earlier(spark, "new_shots", batch_id)
-            if seen is not None:
-                first = first.join(seen.select(DOC_KEY, "event_idx"), [DOC_KEY, "event_idx"], "left_anti")
-            new = first.withColumnRenamed("snapshot_id", "first_snapshot_id")
-            self._write(new.select(*NEW_SHOT_COLUMNS, "shot_distance", "shot_angle"), "new_shots", batch_id)
+            new = first_appearances(candidates).withColumnRenamed("snapshot_id", "first_snapshot_id")
+            self._write(new.select(*NEW_SHOT_COLUMNS, "received_at", "shot_distance", "shot_angle"), "new_shots", batch_id)
             if self.model is not None:
                 xg = registry.logistic_score(self.model)
                 scored = new.select(
                     DOC_KEY,
                     "event_idx",
+                    "first_snapshot_id",
+                    "received_at",
                     F.lit(self.model["model_name"]).alias("model_name"),
                     F.lit(self.model["version"]).alias("model_version"),
                     "shot_distance",
@@ -208,6 +200,15 @@ class LiveScorer:
     def table(self, spark: SparkSession, name: str) -> DataFrame:
         return spark.read.parquet(self.path(name))
 
+    def first_shots(self, spark: SparkSession, name: str) -> DataFrame:
+        """Each shot of a shot table once, from the poll that was received first.
+
+        A batch writes what is first among its own polls and reads nothing of
+        earlier batches; late polls are settled here, however polls were grouped.
+        """
+        rows = self.table(spark, name).withColumnRenamed("first_snapshot_id", "snapshot_id")
+        return first_appearances(rows).withColumnRenamed("snapshot_id", "first_snapshot_id")
+
 
 def poll_summary(docs: DataFrame, shots: DataFrame) -> DataFrame:
     """Per poll: teams, period of the last play and clock of the last located shot."""
