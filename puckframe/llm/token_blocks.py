@@ -143,7 +143,14 @@ def _encoded(texts: list[str], tokenizer_json: str) -> Iterator[bytes]:
             for found in tokenizer.encode_batch_fast(words[i : i + 20_000], add_special_tokens=False):
                 yield np.array(found.ids, "<u4").tobytes()
 
-    return encoded_texts(texts, lambda text: text.split(" "), encode, known)
+    return encoded_texts(texts, _words, encode, known)
+
+
+def _words(text: str) -> list[str]:
+    """Words that encode like the text. The tokenizer ignores case, but not in its special tokens."""
+    if text.isascii() and "<|" not in text:
+        text = text.lower()
+    return text.replace("\n", " ").split(" ")
 
 
 def write_id_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = 1) -> DataFrame:
