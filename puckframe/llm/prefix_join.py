@@ -14,7 +14,9 @@ the threshold. The join works in these steps:
 4. Members are first verified against the most typical member that shares a
    shingle with them. Only pairs that this leaves in different classes are
    enumerated, so a large family of copies costs as many checks as it has
-   members. No link between two classes is lost.
+   members. Pairs of classes that only share a common passage are told apart by
+   small parity sketches, which bound from below by how many shingles two sets
+   differ. No link between two classes is lost.
 
 The documents must come from files or a checkpoint: a task that runs again must
 see its rows in the same order.
@@ -36,10 +38,12 @@ from puckframe.session import cut_lineage, read_table
 
 #: Words that a task holds before it deals their shingles out.
 CHUNK_WORDS = 3_000_000
+#: A sketch has this many 64-bit words. Bit i tells whether an odd number of the set's shingles fall on i.
+SKETCH_WORDS = 8
 
 _DEALT = "bucket int, chunk long, keys binary, owners binary, counts binary, about binary"
-_ABOUT = np.dtype([("doc_id", "<i8"), ("n", "<i8"), ("set1", "<i8"), ("set2", "<i8"), ("first", "?")])
-_SHINGLED = "doc_id long, n_shingles long, set1 long, set2 long, posted int, typical double, shared array<long>"
+_ABOUT = np.dtype([("doc_id", "<i8"), ("n", "<i8"), ("set1", "<i8"), ("set2", "<i8"), ("first", "?"), ("sketch", "<u8", SKETCH_WORDS)])
+_SHINGLED = "doc_id long, n_shingles long, set1 long, set2 long, posted int, typical double, shared array<long>, sketch array<long>"
 
 
 def linked_documents(docs: DataFrame, threshold_pct: int = 80, size: int = 5) -> DataFrame:
@@ -61,8 +65,9 @@ def linked_documents(docs: DataFrame, threshold_pct: int = 80, size: int = 5) ->
     kinds = shingled.where("n_shingles > 0").groupBy("set1", "set2").agg(
         F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.first("n_shingles").alias("n"), F.max("posted").alias("posted"),
         F.max("typical").alias("typical"), F.first("shared", ignorenulls=True).alias("shared"),
+        F.first("sketch", ignorenulls=True).alias("sketch"),
     )
-    kinds = cut_lineage(kinds)
+    kinds = cut_lineage(kinds.withColumn("group_key", F.xxhash64("n", F.slice("shared", 1, F.col("posted")))))
     links = _links(kinds.where("posted > 0"), threshold_pct)
     reached = smallest_reachable(links)
     degree = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("near"))
@@ -74,10 +79,7 @@ def linked_documents(docs: DataFrame, threshold_pct: int = 80, size: int = 5) ->
 
 def _links(kinds: DataFrame, threshold_pct: int) -> DataFrame:
     """Verified links (a, b) between distinct shingle sets that join every class."""
-    members = cut_lineage(
-        kinds.select("id", "n", "typical", "shared", F.slice("shared", 1, F.col("posted")).alias("prefix"))
-        .withColumn("group_key", F.xxhash64("n", "prefix"))
-    )
+    members = kinds.select("id", "n", "group_key", "typical", "shared", "sketch", F.slice("shared", 1, F.col("posted")).alias("prefix"))
     groups = members.groupBy("n", "group_key").agg(F.first("prefix").alias("prefix"), F.max(F.struct("typical", "id")).alias("best"))
     postings = groups.select("n", "group_key", "best", F.explode("prefix").alias("shingle"), _band(F.col("n")).alias("band"))
 
@@ -90,15 +92,20 @@ def _links(kinds: DataFrame, threshold_pct: int) -> DataFrame:
     reached = smallest_reachable(first)
 
     # What is left: groups that share a shingle but hold members of different classes.
-    classed = cut_lineage(members.select("id", "n", "group_key").join(reached, "id", "left").withColumn("class", F.coalesce("component_id", "id")).drop("component_id"))
+    classed = cut_lineage(members.select("id", "n", "group_key", "sketch").join(reached, "id", "left").withColumn("class", F.coalesce("component_id", "id")).drop("component_id"))
     parts = classed.groupBy("n", "group_key", "class").agg(F.count("*").alias("members"))
     parts = cut_lineage(postings.select("shingle", "n", "group_key").join(parts, ["n", "group_key"]))
     mixed = parts.groupBy("shingle").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
     open_parts = parts.join(mixed.select("shingle"), "shingle", "left_semi")
     by_class = open_parts.groupBy("shingle", "class").agg(F.min("n").alias("least"), F.max("n").alias("most"))
-    left, right = (by_class.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("class", "least", "most"))) for side in "ab")
+    # Bits that all members of a class have, and bits that any has.
+    sketches = classed.groupBy("class").agg(*(f(F.col("sketch")[k]).alias(f"{name}{k}") for name, f in (("all", F.bit_and), ("any", F.bit_or)) for k in range(SKETCH_WORDS)))
+    by_class = by_class.join(sketches, "class")
+    left, right = (by_class.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in by_class.columns if c != "shingle")) for side in "ab")
+    apart = sum(F.bit_count(_only("a", "b", k).bitwiseOR(_only("b", "a", k))) for k in range(SKETCH_WORDS))
     classes = left.join(right, "shingle").where(
         (F.col("class_a") < F.col("class_b")) & (100 * F.col("most_a") >= threshold_pct * F.col("least_b")) & (100 * F.col("most_b") >= threshold_pct * F.col("least_a"))
+        & ((100 + threshold_pct) * apart <= (100 - threshold_pct) * (F.col("most_a") + F.col("most_b")))
     ).select("shingle", "class_a", "class_b")
     left, right = (open_parts.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("class", "n", "group_key"))) for side in "ab")
     pairs = classes.join(left, ["shingle", "class_a"]).join(right, ["shingle", "class_b"]).where(_sizes_fit(threshold_pct))
@@ -111,6 +118,11 @@ def _links(kinds: DataFrame, threshold_pct: int) -> DataFrame:
     return first.union(_verified(pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")), members, threshold_pct))
 
 
+def _only(side: str, other: str, k: int) -> F.Column:
+    """Bits of sketch word ``k`` that all members of one class have and none of the other."""
+    return F.col(f"all{k}_{side}").bitwiseAND(F.bitwise_not(F.col(f"any{k}_{other}")))
+
+
 def _band(n: F.Column) -> F.Column:
     """Sizes of one band differ by less than a quarter."""
     return F.floor(F.log(1.25, n))
@@ -175,6 +187,10 @@ def _deal_chunk(chunk: int, held: list, size: int, buckets: int) -> Iterator[pa.
     for name, salt in (("set1", 1), ("set2", 2)):
         sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(keys[by_owner] + np.uint64(salt)), dtype=np.uint64)])
         about[name] = (sums[ends] - sums[ends - about["n"]]).view(np.int64)
+    sketches = np.zeros(len(ids) * SKETCH_WORDS, np.uint64)
+    places = owners * np.int64(SKETCH_WORDS) + ((keys >> np.uint64(6)) % np.uint64(SKETCH_WORDS)).astype(np.int64)
+    np.bitwise_xor.at(sketches, places, np.uint64(1) << (keys & np.uint64(63)))
+    about["sketch"] = sketches.reshape(-1, SKETCH_WORDS)
     _, firsts = np.unique(about[["set1", "set2"]], return_index=True)
     about["first"][firsts] = True
     sent = about["first"][owners]
@@ -240,7 +256,9 @@ def _chooser(threshold_pct: int):
         order = order[np.lexsort((keys[order], counts[order], owners[order]))]
         sizes = np.where(posted > 0, shared, 0)
         lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(keys[order].view(np.int64)), mask=pa.array(sizes == 0))
-        columns = [*(pa.array(about[c]) for c in ("doc_id", "n", "set1", "set2")), pa.array(posted, pa.int32()), pa.array(typical), lists]
+        sketches = pa.ListArray.from_arrays(
+            pa.array(np.arange(len(about) + 1) * SKETCH_WORDS, pa.int32()), pa.array(np.ascontiguousarray(about["sketch"]).view(np.int64).ravel()), mask=pa.array(posted == 0))
+        columns = [*(pa.array(about[c]) for c in ("doc_id", "n", "set1", "set2")), pa.array(posted, pa.int32()), pa.array(typical), lists, sketches]
         return pa.Table.from_arrays(columns, [x.split()[0] for x in _SHINGLED.split(", ")])
 
     return choose
