@@ -10,6 +10,8 @@ on built-in SQL functions.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,7 @@ NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 #: Words that name a unit after a number.
 UNITS = ("mm", "cm", "m", "km", "inches", "inch", "feet", "foot", "miles", "mile", "g", "kg", "pounds", "pound", "ounces", "ml", "l", "litres", "liters", "seconds", "minutes", "hours", "days", "weeks", "months", "years", "dollars", "euros", "cents", "percent", "degrees", "mph", "kmh")
 _PUNCTUATION = ".,;:!?()[]{}\"'*_$€£%+-"
+_MARKS = re.escape(_PUNCTUATION)
 
 
 def _templates(texts: DataFrame, key: str) -> DataFrame:
@@ -34,30 +37,30 @@ def _templates(texts: DataFrame, key: str) -> DataFrame:
 
     A capital letter marks a name unless a sentence may begin there.
     """
-    # Each step names what later steps use more than once, so that it is computed once.
-    split = texts.select(key, F.filter(F.split("text", r"[ \t-\r]+"), lambda w: w != "").alias("words"))
-    bare = split.withColumn("bare", F.transform("words", lambda w: F.btrim(w, F.lit(_PUNCTUATION))))
-    lower = bare.withColumn("lower", F.transform("bare", lambda w: F.lower(w)))
+    # Whole texts are rewritten before they are split: a step for each word costs several times as much.
+    # Each pattern starts with the rare character and looks back from there.
+    template = F.regexp_replace("text", rf"\p{{Lu}}(?<=[^\s.!?:|]\s{{1,9}}[{_MARKS}]{{0,9}}\p{{Lu}})\S*", NAME)
+    template = F.regexp_replace(F.lower(template), rf"[0-9](?<=(?:^|\s)[{_MARKS}]{{0,9}}[0-9])\S*", NUMBER)
+    template = F.regexp_replace(template, rf"{NUMBER}(\s+)(?:{'|'.join(UNITS)})(?=[{_MARKS}]*(?:\s|$))", f"{NUMBER}$1{UNIT}")
+    template = F.regexp_replace(template, rf"[{_MARKS}](?<=(?:^|\s)[{_MARKS}])[{_MARKS}]*(?=\s|$)", "#")  # a word of marks alone stays a word
+    return texts.select(key, _split(F.col("text")).alias("words"), _split(F.translate(template, _PUNCTUATION, "")).alias("plain"))
 
-    def canonical(word: Column, i: Column) -> Column:
-        first, before = F.ascii(F.get("bare", i)), F.get("words", i - 1)
-        after_number = F.ascii(F.get("bare", i - 1)).between(48, 57)
-        name = (first != F.ascii(word)) & ~F.coalesce(F.right(before, F.lit(1)).isin(".", "!", "?", ":", "|"), F.lit(True))
-        return F.when(first.between(48, 57), NUMBER).when(name, NAME).when(after_number & word.isin(*UNITS), UNIT).otherwise(word)
 
-    return lower.select(key, "words", F.transform("lower", canonical).alias("plain"))
+def _split(text: Column) -> Column:
+    return F.split(F.btrim(text, F.lit(" \t\n\x0b\f\r")), r"\s+")
 
 
-def _windows(texts: DataFrame, key: str) -> DataFrame:
-    """Template windows of the texts: key, place, window (hash), own (its words)."""
+def _windows(texts: DataFrame, key: str, with_words: bool = True) -> DataFrame:
+    """Template windows of the texts: key, window (hash) and, if wanted, place and own (its words)."""
     hashed = _templates(texts, key).withColumn("hashes", F.transform("plain", lambda w: F.xxhash64(w)))
     starts = F.slice("hashes", 1, F.greatest(F.size("hashes") - (WINDOW - 1), F.lit(0)))
 
     def window(first: Column, i: Column) -> Column:
-        parts = [first, *(F.get("hashes", i + k) for k in range(1, WINDOW))]
-        return F.struct(i.alias("place"), F.xxhash64(*parts).alias("window"), F.slice("words", i + 1, WINDOW).alias("own"))
+        hash_ = F.xxhash64(first, *(F.get("hashes", i + k) for k in range(1, WINDOW)))
+        return F.struct(i.alias("place"), hash_.alias("window"), F.slice("words", i + 1, WINDOW).alias("own")) if with_words else hash_
 
-    return hashed.select(key, F.explode(F.transform(starts, window)).alias("at")).select(key, "at.*")
+    exploded = hashed.select(key, F.explode(F.transform(starts, window)).alias("window"))
+    return exploded.select(key, "window.*") if with_words else exploded
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -78,7 +81,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = cut_lineage(items)
     sizes = items.groupBy("item_id").agg(F.count("*").alias("windows"))
     small = items.count() <= BROADCAST_WINDOWS
-    found = _windows(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id").join(F.broadcast(items) if small else items, "window")
+    sent = F.broadcast if small else lambda frame: frame
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    # Most documents share no window with the benchmark; only the others need their words.
+    touched = cut_lineage(_windows(docs, "doc_id", with_words=False).join(sent(items.select("window").distinct()), "window", "left_semi").select("doc_id").distinct())
+    found = _windows(docs.join(touched, "doc_id", "left_semi"), "doc_id").join(sent(items), "window")
 
     bare = lambda word: F.lower(F.btrim(word, F.lit(_PUNCTUATION)))
     slots = F.filter(F.transform("kinds", lambda kind, i: F.when(slot(kind), F.struct(bare(F.get("item_own", i)).alias("asked"), bare(F.get("own", i)).alias("found")))), lambda s: s.isNotNull())

@@ -129,6 +129,14 @@ def test_leaks_with_new_values(spark):
     assert {(r.doc_id, r.item_id, r.changed_values) for r in found} == {(1, 1, 0), (2, 1, 2)}
 
 
+def test_templates_keep_one_entry_for_each_word(spark):
+    texts = ["He paid $12,000 - to Anna  Smith. Then (5 km, on) foot", " \t--- a\n12. Next ", "", None]
+    rows = template_leaks._templates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "doc_id").orderBy("doc_id").collect()
+    assert rows[0].plain == "he paid <number> # to <name> <name> then <number> <unit> on foot".split()
+    assert rows[1].plain == ["#", "a", "<number>", "next"] and rows[2].plain == [""] and rows[3].plain is None
+    assert all(len(r.words or []) == len(r.plain or []) for r in rows)
+
+
 def test_secrets_and_linked_parts(spark):
     # Made-up credentials.
     key = "Zx9Kq2Lm8Pw4Tr6Vb1"
