@@ -16,7 +16,9 @@ the threshold. The join works in these steps:
    enumerated, so a large family of copies costs as many checks as it has
    members. Pairs of classes that only share a common passage are told apart by
    small parity sketches, which bound from below by how many shingles two sets
-   differ. No link between two classes is lost.
+   differ. Linked sets share many prefix shingles, so the commonest of those
+   that two classes share need not be looked at. No link between two classes
+   is lost.
 
 The documents must come from files or a checkpoint: a task that runs again must
 see its rows in the same order.
@@ -29,7 +31,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from puckframe.llm.components import smallest_reachable
@@ -97,7 +99,7 @@ def _links(kinds: DataFrame, threshold_pct: int) -> DataFrame:
     parts = cut_lineage(postings.select("shingle", "n", "group_key").join(parts, ["n", "group_key"]))
     mixed = parts.groupBy("shingle").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
     open_parts = parts.join(mixed.select("shingle"), "shingle", "left_semi")
-    by_class = open_parts.groupBy("shingle", "class").agg(F.min("n").alias("least"), F.max("n").alias("most"))
+    by_class = open_parts.groupBy("shingle", "class").agg(F.min("n").alias("least"), F.max("n").alias("most"), F.count("*").alias("groups"))
     # Bits that all members of a class have, and bits that any has.
     sketches = classed.groupBy("class").agg(*(f(F.col("sketch")[k]).alias(f"{name}{k}") for name, f in (("all", F.bit_and), ("any", F.bit_or)) for k in range(SKETCH_WORDS)))
     by_class = by_class.join(sketches, "class")
@@ -105,19 +107,41 @@ def _links(kinds: DataFrame, threshold_pct: int) -> DataFrame:
     apart = sum(F.bit_count(_only("a", "b", k).bitwiseOR(_only("b", "a", k))) for k in range(SKETCH_WORDS))
     classes = left.join(right, "shingle").where(
         (F.col("class_a") < F.col("class_b")) & (100 * F.col("most_a") >= threshold_pct * F.col("least_b")) & (100 * F.col("most_b") >= threshold_pct * F.col("least_a"))
-        & ((100 + threshold_pct) * apart <= (100 - threshold_pct) * (F.col("most_a") + F.col("most_b")))
-    ).select("shingle", "class_a", "class_b")
+        & _may_link(apart, F.col("most_a") + F.col("most_b"), threshold_pct)
+    )
+    classes = _telling_shingles(classes, threshold_pct)
     left, right = (open_parts.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("class", "n", "group_key"))) for side in "ab")
     pairs = classes.join(left, ["shingle", "class_a"]).join(right, ["shingle", "class_b"]).where(_sizes_fit(threshold_pct))
-    # Linked sets share this many of the shingles in their prefixes.
-    least = lambda n: F.ceil(F.col(n) * threshold_pct / 100)
-    shared = F.ceil((F.col("n_a") + F.col("n_b")) * threshold_pct / (100 + threshold_pct)) - F.greatest(least("n_a"), least("n_b")) + 1
-    pairs = pairs.groupBy("class_a", "n_a", "group_key_a", "class_b", "n_b", "group_key_b").agg(F.count("*").alias("common")).where(F.col("common") >= shared)
-    left, right = (classed.select(*(F.col(c).alias(f"{c}_{side}") for c in ("id", "n", "group_key", "class"))) for side in "ab")
-    pairs = pairs.join(left, ["n_a", "group_key_a", "class_a"]).join(right, ["n_b", "group_key_b", "class_b"])
+    pairs = pairs.select("class_a", "n_a", "group_key_a", "class_b", "n_b", "group_key_b").distinct()
+    left, right = (classed.select(*(F.col(c).alias(f"{c}_{side}") for c in ("id", "n", "group_key", "class", "sketch"))) for side in "ab")
+    apart = sum(F.bit_count(F.col("sketch_a")[k].bitwiseXOR(F.col("sketch_b")[k])) for k in range(SKETCH_WORDS))
+    pairs = pairs.join(left, ["n_a", "group_key_a", "class_a"]).join(right, ["n_b", "group_key_b", "class_b"]).where(_may_link(apart, F.col("n_a") + F.col("n_b"), threshold_pct))
     return first.union(_verified(pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")), members, threshold_pct))
 
 
+def _telling_shingles(classes: DataFrame, threshold_pct: int) -> DataFrame:
+    """For each pair of classes, enough of their common shingles to meet every linked pair of members.
+
+    Sets of sizes m >= n that link share more than ``(n * t - m * t * t) / (1 + t)``
+    shingles within their prefixes. Leaving out fewer than that many of the
+    classes' common shingles leaves each linked pair at least one, so those
+    that most groups hold are left out.
+    """
+    t = threshold_pct / 100
+    shared = F.least(*(F.col(f"least_{x}") * t - F.col(f"most_{y}") * t * t for x, y in ("ab", "ba"))) / (1 + t)
+    pair = Window.partitionBy("class_a", "class_b")
+    # The small number keeps rounding errors on the safe side.
+    least = F.min(F.greatest(F.floor(shared - 1e-6) + 1, F.lit(1))).over(pair)
+    place = F.row_number().over(pair.orderBy(F.col("groups_a") * F.col("groups_b"), "shingle"))
+    ranked = classes.select("shingle", "class_a", "class_b", place.alias("place"), (F.count("*").over(pair) - least + 1).alias("enough"))
+    return ranked.where("place <= enough").select("shingle", "class_a", "class_b")
+
+
+def _may_link(apart: F.Column, sizes: F.Column, threshold_pct: int) -> F.Column:
+    """Whether sets of this total size can link when at least ``apart`` shingles are in only one of them."""
+    return (100 + threshold_pct) * apart <= (100 - threshold_pct) * sizes
+
+
 def _only(side: str, other: str, k: int) -> F.Column:
     """Bits of sketch word ``k`` that all members of one class have and none of the other."""
     return F.col(f"all{k}_{side}").bitwiseAND(F.bitwise_not(F.col(f"any{k}_{other}")))
