@@ -3,34 +3,24 @@
 A window ordered over a whole group puts the group in one task, and a group
 here can be a model with a third of all scores.  Instead:
 
-1. range-partition on (group, order) and sort within partitions;
-2. per partition, running sums per group with pandas (``mapInPandas``,
-   Arrow batches, no shuffle);
+1. range-partition on (group, order) and note each row's partition number;
+2. running sums per (partition, group), a window over a bounded share of rows;
 3. per (partition, group) totals form a table whose size is the number of
    partitions times the groups touching them; a small window over it gives
    each partition's offset;
 4. add the offsets back with a broadcast join of that small table.
 
-Step 2's output is checkpointed so that the partition numbers in steps 3
-and 4 refer to the same materialized rows, even after a lost executor.
+Step 2's output is written to the shared folder so that steps 3 and 4 refer to
+the same rows, even after a lost executor.
 """
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from puckframe.session import cut_lineage
 
-# Functions of this module run inside Spark tasks; ship them by value so the
-# executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 PID = "_pid"
 
 
@@ -56,40 +46,12 @@ def running_totals(
     order; make the order unique when that matters.
     """
     n = num_partitions or _partitions(df)
-    keys = [F.col(c) for c in group_cols] + order
-    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-
+    ranged = df.repartitionByRange(n, *[F.col(c) for c in group_cols], *order).withColumn(PID, F.spark_partition_id())
     local_names = [f"_{c}_local" for c in sum_cols]
-    out_schema = T.StructType(
-        list(ranged.schema.fields)
-        + [T.StructField(PID, T.IntegerType(), False)]
-        + [T.StructField(name, T.DoubleType(), True) for name in local_names]
+    so_far = Window.partitionBy(PID, *group_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = cut_lineage(
+        ranged.select("*", *[F.sum(F.coalesce(F.col(c).cast("double"), F.lit(0.0))).over(so_far).alias(name) for c, name in zip(sum_cols, local_names)])
     )
-
-    def local_sums(batches):
-        pid = TaskContext.get().partitionId()
-        carry: dict = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            if group_cols:
-                keys_frame = pdf[group_cols].astype(object).where(pdf[group_cols].notna(), None)
-                group_key = list(map(tuple, keys_frame.itertuples(index=False, name=None)))
-            else:
-                group_key = [()] * len(pdf)
-            pdf[PID] = pid
-            key_series = pd.Series(group_key, index=pdf.index)
-            for c, name in zip(sum_cols, local_names):
-                vals = pd.to_numeric(pdf[c], errors="coerce").fillna(0.0).astype(float)
-                cum = vals.groupby(key_series, sort=False).cumsum()
-                offset = key_series.map(lambda k, c=c: carry.get((c, k), 0.0))
-                pdf[name] = cum + offset
-                last = (cum + offset).groupby(key_series, sort=False).last()
-                for k, v in last.items():
-                    carry[(c, k)] = v
-            yield pdf
-
-    local = cut_lineage(ranged.mapInPandas(local_sums, out_schema))
     totals = local.groupBy(PID, *group_cols).agg(
         *[F.sum(F.coalesce(F.col(c).cast("double"), F.lit(0.0))).alias(f"_{c}_total") for c in sum_cols]
     )

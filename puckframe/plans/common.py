@@ -19,6 +19,11 @@ def kept_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.kept_games(game_documents(spark, data_dir))
 
 
+def game_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept games without their plays."""
+    return feeds.kept_games(game_documents(spark, data_dir), with_plays=False)
+
+
 def plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return plays_ops.flatten_plays(kept_games(spark, data_dir))
 

@@ -51,17 +51,17 @@ def flatten_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def game_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feeds.game_summary(common.kept_games(spark, data_dir))
+    return feeds.game_summary(common.game_headers(spark, data_dir))
 
 
 def season_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feeds.season_catalog(feeds.game_header(common.kept_games(spark, data_dir)))
+    return feeds.season_catalog(feeds.game_header(common.game_headers(spark, data_dir)))
 
 
 def missing_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected game ids of every stored season that have no kept document."""
     docs = common.game_documents(spark, data_dir)
-    kept = feeds.kept_games(docs).select("game_id")
+    kept = feeds.kept_games(docs, with_plays=False).select("game_id")
     seasons = docs.select(F.floor(F.col("gamePk") / 1000000).cast("int").alias("season"))
     return game_ids.missing_games(game_ids.expected_game_ids(seasons.distinct()), kept)
 

@@ -90,9 +90,10 @@ def feed_quarantine(docs: DataFrame) -> DataFrame:
     )
 
 
-def _document_fields() -> Column:
+def _document_fields(with_plays: bool) -> Column:
     """The fields the jobs read from a document, as one struct."""
     live = F.col("liveData")
+    plays = live.getField("plays").getField("allPlays")
     return F.struct(
         F.col("fetched_at"),
         F.col("gameData.datetime.dateTime").alias("start_text"),
@@ -103,20 +104,23 @@ def _document_fields() -> Column:
         live.getField("plays").getField("currentPlay").getField("about").getField("goals").alias(
             "final_goals"
         ),
-        live.getField("plays").getField("allPlays").alias("plays"),
+        F.size(plays).alias("n_plays"),
+        *([plays.alias("plays")] if with_plays else []),
     )
 
 
-def kept_games(docs: DataFrame) -> DataFrame:
+def kept_games(docs: DataFrame, with_plays: bool = True) -> DataFrame:
     """One valid document per game: the one stored last.
 
     Identical copies of the same document count once.  Returns ``game_id``
     and the document fields used downstream (see :func:`_document_fields`).
+    Jobs that only need header fields leave the play array out of the shuffle
+    with ``with_plays=False``.
     """
     latest = (
         docs.where(invalid_reason().isNull())
         .groupBy(F.col("gamePk").alias("game_id"))
-        .agg(F.max_by(_document_fields(), F.col("fetched_at")).alias("doc"))
+        .agg(F.max_by(_document_fields(with_plays), F.col("fetched_at")).alias("doc"))
     )
     return latest.select("game_id", "doc.*")
 
@@ -131,7 +135,7 @@ def game_header(kept: DataFrame) -> DataFrame:
         clock.date_prefix("start_text").alias("game_date"),
         "home_team",
         "away_team",
-        F.size("plays").alias("n_plays"),
+        "n_plays",
         "fetched_at",
     )
 
@@ -186,12 +190,15 @@ def write_games(kept: DataFrame, plays: DataFrame, out_dir: str) -> None:
     """Write the games and plays tables partitioned by season and game type.
 
     Each run overwrites the previous output, so a rerun never doubles rows.
+    Rows are gathered by season and game type before writing, and large seasons
+    split again, so that tasks do not each leave a small file in every folder.
     """
-    games = game_header(kept)
+    games = game_header(kept).hint("rebalance", "season", "game_type")
     games.write.mode("overwrite").partitionBy("season", "game_type").parquet(f"{out_dir}/games")
     (
         plays.withColumn("season", clock.season_of("game_id"))
         .withColumn("game_type", clock.game_type_of("game_id"))
+        .hint("rebalance", "season", "game_type")
         .write.mode("overwrite")
         .partitionBy("season", "game_type")
         .parquet(f"{out_dir}/plays")

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import sys
 import time
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -30,6 +31,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 TIMEOUT_S = 10.0
 RETRIES = 2
 BACKOFF_S = 1.0
+#: Documents that a task holds before it hands them on.
+HELD_DOCUMENTS = 8
 
 FETCH_SCHEMA = T.StructType(
     [
@@ -66,6 +69,17 @@ def _get(url: str, timeout_s: float, retries: int) -> tuple[int | None, str | No
         time.sleep(BACKOFF_S * attempts)
 
 
+def fetched_batches(game_ids: list[int], url_template: str, timeout_s: float = TIMEOUT_S, retries: int = RETRIES) -> Iterator[pd.DataFrame]:
+    """Request the ids one after another; each frame holds at most ``HELD_DOCUMENTS`` results."""
+    for begin in range(0, len(game_ids), HELD_DOCUMENTS):
+        out = []
+        for gid in game_ids[begin : begin + HELD_DOCUMENTS]:
+            url = url_template.format(game_id=int(gid))
+            status, body, error, attempts = _get(url, timeout_s, retries)
+            out.append((int(gid), url, status, body, error, attempts, pd.Timestamp.now(tz="UTC").tz_localize(None)))
+        yield pd.DataFrame(out, columns=[f.name for f in FETCH_SCHEMA.fields]).astype({"status": "Int32"})
+
+
 def fetch_documents(
     ids: DataFrame,
     url_template: str,
@@ -79,12 +93,7 @@ def fetch_documents(
 
     def run(batches):
         for pdf in batches:
-            out = []
-            for gid in pdf["game_id"].tolist():
-                url = url_template.format(game_id=int(gid))
-                status, body, error, attempts = _get(url, timeout_s, retries)
-                out.append((int(gid), url, status, body, error, attempts, pd.Timestamp.now(tz="UTC").tz_localize(None)))
-            yield pd.DataFrame(out, columns=[f.name for f in FETCH_SCHEMA.fields]).astype({"status": "Int32"})
+            yield from fetched_batches(pdf["game_id"].tolist(), url_template, timeout_s, retries)
 
     distinct = ids.select(F.col(id_col).cast("bigint").alias("game_id")).distinct()
     return distinct.repartition(n, "game_id").mapInPandas(run, FETCH_SCHEMA)

@@ -33,3 +33,11 @@ def test_fetch_records_failures_and_parses_bodies(spark):
     failures = {r["game_id"]: r for r in fetch.fetch_failures(out).collect()}
     assert sorted(failures) == [2019020003, 2019020004]
     assert failures[2019020003]["status"] == 200 and "not a whole JSON" in failures[2019020003]["error"]
+
+
+def test_fetched_documents_are_handed_on_a_few_at_a_time():
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    ids = list(range(2019020001, 2019020001 + 3 * fetch.HELD_DOCUMENTS + 1))
+    frames = list(fetch.fetched_batches(ids, "file://" + folder + "/{game_id}.json"))
+    assert [len(f) for f in frames] == [fetch.HELD_DOCUMENTS] * 3 + [1]
+    assert [i for f in frames for i in f["game_id"]] == ids
