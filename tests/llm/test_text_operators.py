@@ -121,17 +121,30 @@ def test_quality_drops_symbols_only(spark, docs):
 
 
 def test_leaks_with_new_values(spark):
-    # Made-up questions; the third document replaces values in an inconsistent way.
+    # Made-up questions; the third document replaces a name in one of two places, the sixth makes two numbers equal.
     item = "A farmer called Miller has 12 cows and sells 5 of them, so how many cows does Miller keep after the sale of these animals?"
     benchmark = spark.createDataFrame([(1, item), (2, None), (3, "too short")], "item_id long, text string")
-    rows = [(1, f"Some words before. {item} And after."), (2, item.replace("Miller", "Baker").replace("12", "30")), (3, item.replace("Miller has", "Baker has")), (4, None), (5, _prose(3, 60))]
+    rows = [(1, f"Some words before. {item} And after."), (2, item.replace("Miller", "Baker").replace("12", "30")), (3, item.replace("Miller has", "Baker has")), (4, None), (5, _prose(3, 60)), (6, item.replace("12", "8").replace("5", "8"))]
     found = template_leaks.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
-    assert {(r.doc_id, r.item_id, r.changed_values) for r in found} == {(1, 1, 0), (2, 1, 2)}
+    assert {(r.doc_id, r.item_id, r.changed_values) for r in found} == {(1, 1, 0), (2, 1, 2), (3, 1, 1), (6, 1, 2)}
+
+
+def test_leaks_with_new_names_that_begin_sentences(spark):
+    # Made-up question.
+    item = "Miller has 12 cows on the farm. Miller sells five of them at the market. Miller then buys two more. How many cows are on the farm now?"
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    rows = [(1, item.replace("Miller", "Baker")), (2, item.replace(". How", ", how"))]
+    found = template_leaks.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert {(r.doc_id, r.covered_pct) for r in found} == {(1, 100), (2, 100)}
 
 
 def test_templates_keep_one_entry_for_each_word(spark):
     texts = ["He paid $12,000 - to Anna  Smith. Then (5 km, on) foot", " \t--- a\n12. Next ", "", None]
-    rows = template_leaks._templates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "doc_id").orderBy("doc_id").collect()
+    rows = template_leaks._templates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "doc_id").collect()
+    assert all(len(r.words or []) == len(r.plain or []) for r in rows)
+    named = [r.plain for r in rows if r.plain and r.plain[0] == "<name>"]
+    assert named == ["<name> paid <number> # to <name> <name> <name> <number> <unit> on foot".split()]
+    rows = sorted((r for r in rows if r.plain not in named and r.plain != ["#", "a", "<number>", "<name>"]), key=lambda r: r.doc_id)
     assert rows[0].plain == "he paid <number> # to <name> <name> then <number> <unit> on foot".split()
     assert rows[1].plain == ["#", "a", "<number>", "next"] and rows[2].plain == [""] and rows[3].plain is None
     assert all(len(r.words or []) == len(r.plain or []) for r in rows)
