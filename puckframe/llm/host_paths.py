@@ -1,9 +1,10 @@
 """Main text of web pages, found by agreement among the pages of a host.
 
 Pages of one host share a template. Each page scores its containers and names
-the one that holds its text by a generalised path of tags and classes. The paths
+the one around its article by a generalised path of tags and classes. The paths
 are counted for each host, and every page is then extracted again from the
-container that its host agreed on. A page without that container uses its own.
+container that its host agreed on, without its boilerplate. A page that has most
+of its text elsewhere uses its own container.
 """
 
 from __future__ import annotations
@@ -26,8 +27,10 @@ BOILERPLATE_TAGS = {"nav", "header", "footer", "aside", "form", "head", "menu",
 BOILERPLATE_WORDS = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "cookie", "cookies", "disqus", "footer", "header", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "respond", "share", "sharing", "sidebar", "signup", "social", "sponsored", "subscribe", "widget"}
 CONTAINERS = {"body", "article", "main", "section", "div", "table", "tbody", "tr", "td", "ul", "ol", "dl", "blockquote", "figure", "details", "center"} | BOILERPLATE_TAGS
 BLOCKS = CONTAINERS | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "pre", "hr", "th", "thead", "tfoot", "caption", "figcaption", "address", "summary", "legend", "fieldset", "html"}
-#: The deepest container with at least this share of a page's text is the page's choice.
+#: The deepest container with at least this share of a page's text is part of the article.
 MOST_TEXT = 0.75
+#: A host's path is used on pages that have at least this share of their text there.
+LEAST_HELD = 0.5
 #: Paths that at least this share of a host's pages chose are tried, most votes first.
 LEAST_VOTES = 0.05
 
@@ -83,22 +86,32 @@ def text_blocks(page: str) -> list[tuple[str, str]]:
 
 
 def best_container(blocks: list[tuple[str, str]]) -> str | None:
-    """Path of the deepest container that holds most of a page's text."""
+    """Path of the container around the page's article.
+
+    The deepest container with most of the text may leave out the title or the
+    lead, so the outermost main or article around it is taken, else the whole page.
+    """
     totals: dict[str, int] = defaultdict(int)
     for path, text in blocks:
         steps = path.split(">")
         for i in range(1, len(steps) + 1):
             totals[">".join(steps[:i])] += len(text)
     whole = totals.get("", 0)
-    return max((path for path, size in totals.items() if size >= MOST_TEXT * whole), key=lambda p: (p.count(">"), totals[p], p), default=None)
+    deepest = max((path for path, size in totals.items() if size >= MOST_TEXT * whole), key=lambda p: (p.count(">"), totals[p], p), default=None)
+    if deepest is None:
+        return None
+    steps = deepest.split(">")
+    outer = next((i for i, step in enumerate(steps) if step.split(".")[0] in ("main", "article")), 0)
+    return ">".join(steps[: outer + 1])
 
 
 def main_text(page: str, paths: list[str]) -> str:
-    """Text of the first of these containers that the page has, else of its own best one."""
+    """Text of the first of these containers that holds most of the page's text, else of its own best one."""
     blocks = text_blocks(page)
+    whole = sum(len(text) for _, text in blocks)
     for path in [*paths, best_container(blocks)]:
         inside = [text for own, text in blocks if path is not None and (own == path or own.startswith(path + ">"))]
-        if inside:
+        if inside and sum(map(len, inside)) >= LEAST_HELD * whole:
             return " ".join(inside)
     return ""
 

@@ -181,6 +181,16 @@ def test_pages(spark):
     assert found == {i: "Title & more First block here. Second block" for i in range(5)} | {9: "", 10: ""}
 
 
+def test_pages_keep_title_and_lead():
+    page = "<body><article><h1>Title</h1><p>A lead.</p><div class=content><p>{}</p></div></article></body>"
+    text = _prose(4, 40)
+    own = host_paths.best_container(host_paths.text_blocks(page.format(text)))
+    assert host_paths.main_text(page.format(text), [own]) == f"Title A lead. {text}"
+    assert host_paths.main_text(f"<body><div><h1>Title</h1><div><p>{text}</div></div></body>", []) == f"Title {text}"
+    # A small box under the host's path is not the article.
+    assert text in host_paths.main_text(f"<body><article>Box</article><div><p>{text}</div></body>", [own])
+
+
 def test_shards_are_level_and_gapless(docs, texts):
     rows = shards.sharded_documents(docs, shards=4).collect()
     assert len(rows) == len(texts)
