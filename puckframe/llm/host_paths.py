@@ -25,6 +25,8 @@ HIDDEN = "script|style|noscript|template|textarea|title|iframe|select|svg|math|o
 BOILERPLATE_TAGS = {"nav", "header", "footer", "aside", "form", "head", "menu", "dialog"}
 #: Words in a class or id that mark a part as something other than the article.
 BOILERPLATE_WORDS = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "cookie", "cookies", "disqus", "footer", "header", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "respond", "share", "sharing", "sidebar", "signup", "social", "sponsored", "subscribe", "widget"}
+#: Of these, words for parts that can be longer than the article or hold articles of their own.
+OTHER_TEXTS = {"comment", "comments", "disqus", "related", "respond"}
 CONTAINERS = {"body", "article", "main", "section", "div", "table", "tbody", "tr", "td", "ul", "ol", "dl", "blockquote", "figure", "details", "center"} | BOILERPLATE_TAGS
 BLOCKS = CONTAINERS | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "pre", "hr", "th", "thead", "tfoot", "caption", "figcaption", "address", "summary", "legend", "fieldset", "html"}
 #: The deepest container with at least this share of a page's text is part of the article.
@@ -39,29 +41,40 @@ _MARKUP = re.compile(
     r"""|<(/?)([a-z][a-z0-9:-]*)((?>(?:[^>"']+|"[^"]*"|'[^']*')*))(?:>|\Z)|</?[a-z!?][^>]*(?:>|\Z)""",
     re.IGNORECASE | re.DOTALL,
 )
+_ARTICLE = re.compile(r">(?:main|article)(?![^.>])")
 _NAMES = re.compile(r"""\b(?:class|id)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 
 
-def _step(tag: str, attributes: str) -> tuple[str, bool]:
-    """An element's part of the path (tag and classes, digits as #), and whether it is boilerplate."""
+def _step(tag: str, attributes: str) -> tuple[str, bool, bool]:
+    """An element's part of the path (tag and classes, digits as #), whether it is boilerplate, and whether it is so for certain.
+
+    Names such as ``has-sidebar`` and forms may also wrap the article.
+    """
     names = [word for found in _NAMES.findall(attributes) for word in "".join(found).lower().split()] if attributes else []
     words = {part for name in names for part in re.split(r"[^a-z]+", name)}
     boilerplate = tag in BOILERPLATE_TAGS or not words.isdisjoint(BOILERPLATE_WORDS) and tag not in ("body", "article", "main")
-    return ".".join([tag, *(re.sub(r"\d+", "#", name) for name in names[:2])]), boilerplate
+    certain = boilerplate and (tag in BOILERPLATE_TAGS - {"form"} or not words.isdisjoint(OTHER_TEXTS))
+    return ".".join([tag, *(re.sub(r"\d+", "#", name) for name in names[:2])]), boilerplate, certain
 
 
 def text_blocks(page: str) -> list[tuple[str, str]]:
-    """The page's blocks outside boilerplate, in order: path of the container, and text."""
-    blocks: list[tuple[str, str]] = []
-    stack: list[tuple[str, str, bool]] = [("", "", False)]  # tag, path, inside boilerplate
+    """The page's blocks outside boilerplate, in order: path of the container, and text.
+
+    A main or article inside a part that only looks like boilerplate is none,
+    and neither is such a part that holds most of the text.
+    """
+    blocks: list[tuple[str, str, tuple[int, ...]]] = []
+    stack: list[tuple[str, str, tuple[int, ...] | None]] = [("", "", ())]  # tag, path, possible boilerplate around it (None: certain)
+    marked: list[str] = []  # paths of possible boilerplate
+    articles = False
     pieces: list[str] = []
     done = 0
 
     def close() -> None:
         text = " ".join(html.unescape("".join(pieces)).split())
         pieces.clear()
-        if text and not stack[-1][2]:
-            blocks.append((stack[-1][1], text))
+        if text and stack[-1][2] is not None:
+            blocks.append((stack[-1][1], text, stack[-1][2]))
 
     for found in _MARKUP.finditer(page):
         pieces.append(page[done : found.start()])
@@ -78,11 +91,26 @@ def text_blocks(page: str) -> list[tuple[str, str]]:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
             del stack[depth or len(stack) :]
         elif not found[4].endswith("/"):
-            step, boilerplate = _step(tag, found[4])
-            stack.append((tag, f"{stack[-1][1]}>{step}", stack[-1][2] or boilerplate))
+            step, boilerplate, certain = _step(tag, found[4])
+            path, around = f"{stack[-1][1]}>{step}", stack[-1][2]
+            if tag == "main" or tag == "article" and around is not None:
+                around, articles = (), True
+            elif certain:
+                around = None
+            elif boilerplate and around is not None:
+                around = (*around, len(marked))
+                marked.append(path)
+            stack.append((tag, path, around))
     pieces.append(page[done:])
     close()
-    return blocks
+    held = [0] * len(marked)
+    for _, text, around in blocks:
+        for i in around:
+            held[i] += len(text)
+    least = MOST_TEXT * sum(len(text) for _, text, _ in blocks)
+    # Beside an article, only parts inside it can wrap its text.
+    wraps = {i for i, path in enumerate(marked) if held[i] >= least and (not articles or _ARTICLE.search(path))}
+    return [(path, text) for path, text, around in blocks if wraps.issuperset(around)]
 
 
 def best_container(blocks: list[tuple[str, str]]) -> str | None:

@@ -191,6 +191,18 @@ def test_pages_keep_title_and_lead():
     assert text in host_paths.main_text(f"<body><article>Box</article><div><p>{text}</div></body>", [own])
 
 
+@pytest.mark.parametrize("wrapper", ['<div class="content-sidebar-wrap"><main>{}</main></div>', '<div class="has-sidebar"><div>{}</div><div class="sidebar">Links</div></div>', "<form>{}</form>", '<main><section class="no-header">{}</section></main>'])
+def test_pages_inside_wrappers_that_look_like_boilerplate(wrapper):
+    text = _prose(5, 40)
+    assert host_paths.main_text(f"<body><nav>Menu</nav>{wrapper.format(text)}<footer>End</footer></body>", []) == text
+
+
+def test_pages_leave_out_long_boilerplate():
+    text = _prose(6, 40)
+    assert host_paths.main_text(f'<body><div class="ad">{text}</div><article>Short</article></body>', []) == "Short"
+    assert host_paths.main_text(f'<body><div>Short</div><div class="comments"><article>{text}</article></div></body>', []) == "Short"
+
+
 def test_shards_are_level_and_gapless(docs, texts):
     rows = shards.sharded_documents(docs, shards=4).collect()
     assert len(rows) == len(texts)
