@@ -32,6 +32,9 @@ _TITLE = r"^\S+ "
 FEMALE, MALE, LAST = ("Anna", "Clara", "Elena", "Ida", "Julia", "Laura", "Maria", "Nora", "Paula", "Sofia"), ("Adam", "Bruno", "David", "Emil", "Felix", "Hugo", "Jonas", "Leon", "Oscar", "Simon"), ("Albers", "Brandt", "Castell", "Dorn", "Ferrand", "Keller", "Lorens", "Moreau", "Sander", "Winter")
 CYRILLIC_FEMALE, CYRILLIC_MALE, CYRILLIC_LAST = ("Анна", "Вера", "Елена", "Ольга"), ("Антон", "Борис", "Иван", "Павел"), ("Бондаренко", "Коваленко", "Савченко", "Ткаченко")
 
+#: Sixteen syllables by script. Names that are drawn again are built from more of them each time, so free ones never run out.
+SYLLABLES, CYRILLIC_SYLLABLES = tuple("ba de fi go ha ke li mo na pe ri so ta ve wi zo".split()), tuple("ба де фи го ха ке ли мо на пе ри со та ве ви зо".split())
+
 
 def _kind(value: Column) -> Column:
     kind = F.lit("name")
@@ -54,16 +57,22 @@ def _picked(names: tuple[str, ...], digest: Column, at: int) -> Column:
     return F.element_at(F.array(*map(F.lit, names)), (F.conv(F.substring(digest, at, 8), 16, 10).cast("long") % len(names) + 1).cast("int"))
 
 
+def _built(syllables: tuple[str, ...], digest: Column) -> Column:
+    """A name of three syllables at the second attempt, and two more at each later one."""
+    digits = F.split(F.substring(digest, F.lit(17), F.least(2 * F.col("attempt") + 1, F.lit(47))), "")
+    return F.initcap(F.array_join(F.transform(digits, lambda d: F.element_at(F.array(*map(F.lit, syllables)), (F.conv(d, 16, 10).cast("int") + 1))), ""))
+
+
 def _drawn(secret: str) -> Column:
     """A surrogate for columns kind, plain and attempt, without formatting."""
     digest = F.sha2(F.concat_ws("|", F.lit(secret), "kind", "plain", "attempt"), 256)
     number = lambda at, size: F.conv(F.substring(digest, at, size), 16, 10)
     digits = F.concat(*(F.right(F.concat(F.lit("0" * 9), number(at, 12)), F.lit(9)) for at in (1, 13, 25)))
     female, cyrillic = F.col("plain").rlike(_FEMALE_TITLE), F.col("plain").rlike(r"\p{IsCyrillic}")
-    latin = F.concat_ws(" ", F.when(female, _picked(FEMALE, digest, 1)).otherwise(_picked(MALE, digest, 1)), _picked(LAST, digest, 9))
-    slavic = F.concat_ws(" ", F.when(female, _picked(CYRILLIC_FEMALE, digest, 1)).otherwise(_picked(CYRILLIC_MALE, digest, 1)), _picked(CYRILLIC_LAST, digest, 9))
-    initial = F.translate(F.substring(digest, 17, 2), "0123456789abcdef", "ABCDEFGHIKLMNOPR")
-    names = F.concat_ws(" ", F.regexp_extract("plain", r"^\S+", 0), F.when(cyrillic, slavic).otherwise(latin), F.when(F.col("attempt") > 0, initial))
+    last = lambda names, syllables: F.when(F.col("attempt") == 0, _picked(names, digest, 9)).otherwise(_built(syllables, digest))
+    latin = F.concat_ws(" ", F.when(female, _picked(FEMALE, digest, 1)).otherwise(_picked(MALE, digest, 1)), last(LAST, SYLLABLES))
+    slavic = F.concat_ws(" ", F.when(female, _picked(CYRILLIC_FEMALE, digest, 1)).otherwise(_picked(CYRILLIC_MALE, digest, 1)), last(CYRILLIC_LAST, CYRILLIC_SYLLABLES))
+    names = F.concat_ws(" ", F.regexp_extract("plain", r"^\S+", 0), F.when(cyrillic, slavic).otherwise(latin))
     return (
         F.when(F.col("kind") == "mail", F.concat(F.lit("user."), F.substring(digest, 1, 10), F.lit("@example."), F.regexp_extract("plain", r"[^.]+$", 0)))
         .when(F.col("kind") == "address", F.concat_ws(".", F.lit("10"), *(number(at, 8).cast("long") % 256 for at in (1, 9, 17))))

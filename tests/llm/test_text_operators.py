@@ -174,6 +174,13 @@ def test_surrogates_are_distinct_and_consistent(spark):
     assert found[5].text.startswith("Frau ") and "Beispiel" not in found[5].text
 
 
+def test_names_never_run_out(spark):
+    # Made-up names.
+    people = spark.range(6000).selectExpr("'name' AS kind", "concat('Господин ', translate(cast(id AS string), '0123456789', 'абвгдежзик')) AS plain")
+    drawn = [r.drawn for r in surrogates.draw_surrogates(people, "key").collect()]
+    assert len(drawn) == len(set(drawn)) == 6000
+
+
 def test_pages(spark):
     page = '<html><body><nav><a>Menu</a></nav><div class="post p{}"><h1>Title &amp; more</h1><p>First  block<br>here.<p>Second <b>block</b></div><div class="comments">Nice!</div><footer>End</footer></body></html>'
     rows = [(i, "http://a.example.com/x", page.format(i)) for i in range(5)] + [(9, None, None), (10, "x", "")]
