@@ -2,9 +2,10 @@
 
 Each document gets a few measures of its words and lines. Mergeable quantile
 sketches summarise the measures of every language and source, and a document
-fails where it lies far outside the middle half of its own group. Small groups
-borrow the merged sketch of their language. Everything runs on built-in SQL
-functions.
+fails where it lies far outside the middle half of its own group or of its
+language, in which every source weighs alike. A source that is mostly junk thus
+sets no limits of its own. Small groups only have their language's limits.
+Everything runs on built-in SQL functions.
 """
 
 from __future__ import annotations
@@ -21,10 +22,12 @@ MEASURES = ("symbol_share", "repeated_line_share", "repeated_word_share", "word_
 LEAST_SLACK = {"symbol_share": 0.04, "repeated_line_share": 0.35, "repeated_word_share": 0.3, "word_length": 1.0}
 #: Otherwise within this many times the width of the middle half.
 WIDTHS = 4.0
-#: Groups of fewer documents use their language's sketch.
+#: Groups of fewer documents use their language's limits alone.
 LEAST_DOCUMENTS = 100
 #: Sketch size: quantile ranks are off by about 0.3 %.
 SKETCH_K = 1000
+#: Each source adds its quantiles at these ranks to its language's sketch, however many documents it has.
+RANKS = tuple((i + 0.5) / 100 for i in range(100))
 
 
 def measured(docs: DataFrame) -> DataFrame:
@@ -74,14 +77,21 @@ def learn_limits(counted: DataFrame) -> DataFrame:
     """
     passed = counted.where(~base_failed(F.col("counts"))).select(F.col("doc.lang").alias("lang"), F.col("doc.source").alias("source"), *(m.alias(name) for name, m in _measures(F.col("counts")).items()))
     sketches = cut_lineage(passed.groupBy("lang", "source").agg(F.count("*").alias("rows"), *(F.kll_sketch_agg_double(m, F.lit(SKETCH_K)).alias(m) for m in MEASURES)))
-    languages = sketches.groupBy("lang").agg(*(F.kll_merge_agg_double(m, F.lit(SKETCH_K)).alias(f"lang_{m}") for m in MEASURES))
+    quantiles = F.arrays_zip(*(F.kll_sketch_get_quantile_double(m, F.array(*map(F.lit, RANKS))).alias(m) for m in MEASURES))
+    points = sketches.select("lang", quantiles.alias("points")).select("lang", F.inline("points").alias(*MEASURES))
+    languages = points.groupBy("lang").agg(*(F.kll_sketch_agg_double(m, F.lit(SKETCH_K)).alias(f"lang_{m}") for m in MEASURES))
     both = sketches.alias("s").join(languages.withColumnRenamed("lang", "own"), F.col("lang").eqNullSafe(F.col("own")))
 
-    def limits(measure: str) -> Column:
-        sketch = F.when(F.col("rows") >= LEAST_DOCUMENTS, F.col(measure)).otherwise(F.col(f"lang_{measure}"))
+    def bounds(sketch: str, measure: str) -> tuple[Column, Column]:
         low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
         slack = F.greatest(F.lit(LEAST_SLACK[measure]), WIDTHS * (high - low))
-        return F.struct((low - slack).alias("low"), (high + slack).alias("high")).alias(measure)
+        return low - slack, high + slack
+
+    def limits(measure: str) -> Column:
+        (low, high), (lang_low, lang_high) = bounds(measure, measure), bounds(f"lang_{measure}", measure)
+        large = F.col("rows") >= LEAST_DOCUMENTS
+        # greatest and least skip nulls
+        return F.struct(F.greatest(F.when(large, low), lang_low).alias("low"), F.least(F.when(large, high), lang_high).alias("high")).alias(measure)
 
     return cut_lineage(both.select("lang", "source", F.struct(*map(limits, MEASURES)).alias("limits")))
 

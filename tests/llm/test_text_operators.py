@@ -120,6 +120,14 @@ def test_quality_drops_symbols_only(spark, docs):
     assert 999 not in {r.doc_id for r in kept.collect()}
 
 
+def test_quality_drops_symbols_that_fill_a_source(spark, docs):
+    # Made-up junk: 40 % of the documents of the largest source.
+    rows = [(i, _prose(i, 80), "en", f"s{i % 4}", 0, "") for i in range(480)]
+    rows += [(1000 + i, _prose(i, 80) if i % 5 > 1 else " ".join(f"w{k}###" for k in range(80)), "en", "hot", 0, "") for i in range(1000)]
+    kept = {r.doc_id for r in quality_rules.keep_good(spark.createDataFrame(rows, docs.schema)).select("doc_id").collect()}
+    assert kept == {r[0] for r in rows if "#" not in r[1]}
+
+
 def test_leaks_with_new_values(spark):
     # Made-up questions; the third document replaces a name in one of two places, the sixth makes two numbers equal.
     item = "A farmer called Miller has 12 cows and sells 5 of them, so how many cows does Miller keep after the sale of these animals?"
