@@ -5,7 +5,9 @@ are found by pattern. An entity is its kind and its value without formatting, so
 one number written in two ways stays one person. Its surrogate comes from a
 keyed hash. Surrogates of different entities that collide, with each other or
 with a real value, are drawn again until all are distinct. Digits take the
-places of digits, and names keep their title's gender and their script.
+places of digits. First and last names have surrogates of their own, which keep
+the title's gender and the script, so a document's other mentions of a titled
+person, by full name or surname, get the matching parts.
 Everything runs on built-in SQL functions.
 """
 
@@ -23,11 +25,11 @@ PATTERNS = {
     "phone": r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\w)",
     "national": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "card": r"(?<![\w-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\w-])",
+    "local": r"(?<![\w+(-])(?:(?:1[ .-]?)?\(\d{2,5}\)[ .-]?\d{2,4}(?:[ .-]?\d{2,4}){1,3}|(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}|0\d(?:[ .-]?\d{2}){4}|(?=(?:[ /-]?\d){9,12}(?![\w-]))0\d{1,4}[ /-]\d{3,8}(?:[ -]?\d{2,5}){0,3})(?![\w-])",
     "name": r"(?<!\p{L})(?:Mr|Mrs|Ms|Miss|Herr|Frau|Monsieur|Madame|Señor|Señora|Господин|Госпожа)\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?",
 }
 _ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 _FEMALE_TITLE = r"^(?:Mrs|Ms|Miss|Frau|Madame|Señora|Госпожа)\b"
-_TITLE = r"^\S+ "
 #: First and last names by gender and script.
 FEMALE, MALE, LAST = ("Anna", "Clara", "Elena", "Ida", "Julia", "Laura", "Maria", "Nora", "Paula", "Sofia"), ("Adam", "Bruno", "David", "Emil", "Felix", "Hugo", "Jonas", "Leon", "Oscar", "Simon"), ("Albers", "Brandt", "Castell", "Dorn", "Ferrand", "Keller", "Lorens", "Moreau", "Sander", "Winter")
 CYRILLIC_FEMALE, CYRILLIC_MALE, CYRILLIC_LAST = ("Анна", "Вера", "Елена", "Ольга"), ("Антон", "Борис", "Иван", "Павел"), ("Бондаренко", "Коваленко", "Савченко", "Ткаченко")
@@ -48,7 +50,6 @@ def _plain(kind: str, value: Column) -> Column:
     return (
         F.when(F.col(kind) == "mail", F.lower(value))
         .when(F.col(kind) == "address", value)
-        .when(F.col(kind) == "name", F.regexp_replace(value, r"\.", ""))
         .otherwise(F.regexp_replace(value, r"\D", ""))
     )
 
@@ -68,15 +69,19 @@ def _drawn(secret: str) -> Column:
     digest = F.sha2(F.concat_ws("|", F.lit(secret), "kind", "plain", "attempt"), 256)
     number = lambda at, size: F.conv(F.substring(digest, at, size), 16, 10)
     digits = F.concat(*(F.right(F.concat(F.lit("0" * 9), number(at, 12)), F.lit(9)) for at in (1, 13, 25)))
-    female, cyrillic = F.col("plain").rlike(_FEMALE_TITLE), F.col("plain").rlike(r"\p{IsCyrillic}")
-    last = lambda names, syllables: F.when(F.col("attempt") == 0, _picked(names, digest, 9)).otherwise(_built(syllables, digest))
-    latin = F.concat_ws(" ", F.when(female, _picked(FEMALE, digest, 1)).otherwise(_picked(MALE, digest, 1)), last(LAST, SYLLABLES))
-    slavic = F.concat_ws(" ", F.when(female, _picked(CYRILLIC_FEMALE, digest, 1)).otherwise(_picked(CYRILLIC_MALE, digest, 1)), last(CYRILLIC_LAST, CYRILLIC_SYLLABLES))
-    names = F.concat_ws(" ", F.regexp_extract("plain", r"^\S+", 0), F.when(cyrillic, slavic).otherwise(latin))
+    cyrillic = F.col("plain").rlike(r"\p{IsCyrillic}")
+
+    def name(latin: tuple[str, ...], slavic: tuple[str, ...], latin_end: str = "", slavic_end: str = "") -> Column:
+        first = F.when(cyrillic, _picked(slavic, digest, 1)).otherwise(_picked(latin, digest, 1))
+        later = F.when(cyrillic, F.concat(_built(CYRILLIC_SYLLABLES, digest), F.lit(slavic_end))).otherwise(F.concat(_built(SYLLABLES, digest), F.lit(latin_end)))
+        return F.when(F.col("attempt") == 0, first).otherwise(later)
+
     return (
         F.when(F.col("kind") == "mail", F.concat(F.lit("user."), F.substring(digest, 1, 10), F.lit("@example."), F.regexp_extract("plain", r"[^.]+$", 0)))
         .when(F.col("kind") == "address", F.concat_ws(".", F.lit("10"), *(number(at, 8).cast("long") % 256 for at in (1, 9, 17))))
-        .when(F.col("kind") == "name", names)
+        .when(F.col("kind") == "last", name(LAST, CYRILLIC_LAST))
+        .when(F.col("kind") == "female", name(FEMALE, CYRILLIC_FEMALE, "na", "на"))
+        .when(F.col("kind") == "male", name(MALE, CYRILLIC_MALE, "n", "н"))
         .otherwise(F.left(digits, F.length("plain")))
     )
 
@@ -105,7 +110,24 @@ def _formatted(kind: Column, original: Column, drawn: Column) -> Column:
     """The surrogate in the original's format: its digits one by one where the original has digits."""
     letters = F.split(original, "")
     places = F.transform(letters, lambda c, i: F.when(c.between("0", "9"), F.substring(drawn, F.lit(1) + F.length(F.regexp_replace(F.left(original, i), r"\D", "")), F.lit(1))).otherwise(c))
-    return F.when(kind.isin("phone", "national", "card"), F.array_join(places, "")).otherwise(drawn)
+    return F.when(kind.isin("phone", "national", "card", "local"), F.array_join(places, "")).otherwise(drawn)
+
+
+def _parts(kind: Column, original: Column) -> Column:
+    """What gets a surrogate: the value itself, or the first and last name of a titled person."""
+    names = F.slice(F.split(original, " "), 2, 2)
+    gender = F.when(original.rlike(_FEMALE_TITLE), "female").otherwise("male")
+    part = lambda kind, plain: F.struct(kind.alias("kind"), plain.alias("plain"))
+    named = F.transform(names, lambda name, i: part(F.when(i + 1 == F.size(names), "last").otherwise(gender), name))
+    return F.when(kind == "name", named).otherwise(F.array(part(kind, _plain("kind", original))))
+
+
+def _renamed(mention: Column, surrogates: Column) -> Column:
+    """A mention of a person, with or without title, with surrogates for its names."""
+    words = F.split(mention, " ")
+    kinds = F.when(mention.rlike(_FEMALE_TITLE), F.array(F.lit("female "), F.lit("male "))).otherwise(F.array(F.lit("male "), F.lit("female ")))
+    first = lambda w: F.coalesce(surrogates[F.concat(kinds[0], w)], surrogates[F.concat(kinds[1], w)], w)
+    return F.array_join(F.transform(words, lambda w, i: F.when(i + 1 == F.size(words), F.coalesce(surrogates[F.concat(F.lit("last "), w)], w)).otherwise(first(w))), " ")
 
 
 def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
@@ -117,17 +139,25 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
     """
     names = docs.columns
     found = F.regexp_extract_all("text", F.lit(_ANY), 0)
-    located = docs.where(F.col("text").rlike(_ANY)).select("doc_id", F.posexplode(found).alias("place", "original")).distinct()
+    located = docs.where(F.col("text").rlike(_ANY)).select("doc_id", F.explode(found).alias("original")).distinct()
     located = located.withColumn("kind", _kind(F.col("original")))
-    located = cut_lineage(located.withColumn("plain", _plain("kind", F.col("original"))))
+    located = cut_lineage(located.select("doc_id", "original", F.explode(_parts(F.col("kind"), F.col("original"))).alias("part")).select("doc_id", "original", "part.*"))
     drawn = draw_surrogates(located, secret)
-    replaced = located.join(drawn, ["kind", "plain"]).select("doc_id", "place", "original", _formatted(F.col("kind"), F.col("original"), F.col("drawn")).alias("surrogate"))
-    lists = replaced.groupBy("doc_id").agg(F.map_from_entries(F.array_distinct(F.collect_list(F.struct("original", "surrogate")))).alias("surrogates"))
-
-    touched = docs.where(F.col("text").rlike(_ANY)).select(F.struct(*names).alias("doc"), F.col("doc_id").alias("own_id"))
-    touched = touched.join(lists.withColumnRenamed("doc_id", "own_id"), "own_id")
-    touched = touched.withColumn("gaps", F.split("doc.text", _ANY, -1)).withColumn("found", F.regexp_extract_all("doc.text", F.lit(_ANY), 0))
-    parts = F.zip_with("gaps", F.transform("found", lambda x: F.element_at("surrogates", x)), lambda gap, new: F.concat(gap, F.coalesce(new, F.lit(""))))
+    named = F.col("kind").isin("last", "female", "male")
+    # Names are listed by kind and word, other values as they stand in the text.
+    key = F.when(named, F.concat_ws(" ", "kind", "plain")).otherwise(F.col("original"))
+    replaced = located.join(drawn, ["kind", "plain"]).withColumn("entry", F.struct(key, _formatted(F.col("kind"), F.col("original"), F.col("drawn"))))
+    words = lambda last: F.array_join(F.array_sort(F.collect_set(F.when(named & ((F.col("kind") == "last") == last), F.col("plain")))), "|")
+    lists = replaced.groupBy("doc_id").agg(F.map_from_entries(F.collect_set("entry")).alias("surrogates"), words(True).alias("last"), words(False).alias("first"))
+    # The document's own persons are also found without a title.
+    first = F.when(F.col("first") != "", F.concat(F.lit("(?:(?:"), "first", F.lit(") )?"))).otherwise("")
+    mentions = F.when(F.col("last") != "", F.concat(F.lit(rf"{_ANY}|(?<!\p{{L}})"), first, F.lit("(?:"), "last", F.lit(r")(?!\p{L})"))).otherwise(_ANY)
+    lists = lists.select(F.col("doc_id").alias("own_id"), "surrogates", mentions.alias("pattern"))
+
+    touched = docs.where(F.col("text").rlike(_ANY)).select(F.struct(*names).alias("doc"), F.col("doc_id").alias("own_id")).join(lists, "own_id")
+    touched = touched.withColumn("gaps", F.split("doc.text", F.col("pattern"), -1)).withColumn("found", F.regexp_extract_all("doc.text", F.col("pattern"), 0))
+    new = F.transform("found", lambda x: F.coalesce(F.col("surrogates")[x], _renamed(x, F.col("surrogates"))))
+    parts = F.zip_with("gaps", new, lambda gap, new: F.concat(gap, F.coalesce(new, F.lit(""))))
     touched = touched.select("doc", F.array_join(parts, "").alias("text"), F.size("found").alias("n_replaced"))
     columns = [F.col("text") if c == "text" else F.length("text").cast(docs.schema[c].dataType).alias(c) if c == "n_chars" else F.col(f"doc.`{c}`").alias(c) for c in names]
     untouched = docs.where(~F.coalesce(F.col("text").rlike(_ANY), F.lit(False)))

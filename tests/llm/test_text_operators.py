@@ -182,9 +182,26 @@ def test_surrogates_are_distinct_and_consistent(spark):
     assert found[5].text.startswith("Frau ") and "Beispiel" not in found[5].text
 
 
+def test_surrogates_follow_a_person_through_the_document(spark):
+    # Made-up persons and numbers.
+    text = "Mr John Smith met Mrs Anna Jones. John Smith smiled, and Smith's friend Jones left. Mr. Smith stayed. Smithson too."
+    numbers = ["(555) 010-1234", "555-010-1234", "020 7946 0958", "01 23 45 67 89", "0171/1234567"]
+    rows = [(1, text), (2, "Smith and Jones alone"), (3, "On 01/02/2024 or 2024-01-02: 1 000 000"), *((10 + i, f"Call {n} now") for i, n in enumerate(numbers))]
+    found = {r.doc_id: r.text for r in surrogates.replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()}
+    words = found[1].split()
+    first, last, other = words[1], words[2], words[6].rstrip(".")
+    assert found[1] == f"Mr {first} {last} met Mrs {words[5]} {other}. {first} {last} smiled, and {last}'s friend {other} left. Mr. {last} stayed. Smithson too."
+    assert len({first, last, other, words[5], "John", "Smith", "Anna", "Jones"}) == 8
+    assert (found[2], found[3]) == (rows[1][1], rows[2][1])
+    shape = lambda x: "".join("0" if c.isdigit() else c for c in x)
+    for i, n in enumerate(numbers):
+        assert n not in found[10 + i] and shape(found[10 + i]) == shape(f"Call {n} now")
+    assert [c for c in found[10] if c.isdigit()] == [c for c in found[11] if c.isdigit()]
+
+
 def test_names_never_run_out(spark):
     # Made-up names.
-    people = spark.range(6000).selectExpr("'name' AS kind", "concat('Господин ', translate(cast(id AS string), '0123456789', 'абвгдежзик')) AS plain")
+    people = spark.range(6000).selectExpr("'last' AS kind", "translate(cast(id AS string), '0123456789', 'абвгдежзик') AS plain")
     drawn = [r.drawn for r in surrogates.draw_surrogates(people, "key").collect()]
     assert len(drawn) == len(set(drawn)) == 6000
 
