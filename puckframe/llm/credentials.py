@@ -31,24 +31,31 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 #: A random-looking run of letters and digits: no proof of a secret by itself.
 _WEAK_SECRET = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,128}(?![A-Za-z0-9+/_=-])")
-_IDENTIFIER = re.compile(r"""\b(?:user(?:name)?|login|account|client_?id|key_?id|access_?id)["']?\x20*[:=]\x20*["']?([A-Za-z0-9@+/_.-]{3,})""", re.IGNORECASE | re.ASCII)
-_ENDPOINT = re.compile(r"""\b(?:https?|ftp|s3|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\s"'<>]+|\b(?:host(?:name)?|endpoint|server)["']?\x20*[:=]\x20*["']?([A-Za-z0-9.-]+\.[A-Za-z]{2,}(?::\d+)?)""", re.IGNORECASE | re.ASCII)
+_IDENTIFIER = re.compile(r"""(?<![A-Za-z0-9])(?:user(?:name)?|login|account|client_?id|key_?id|access_?id)["']?\x20*[:=]\x20*["']?([A-Za-z0-9@+/_.-]{3,})""", re.IGNORECASE | re.ASCII)
+_ENDPOINT = re.compile(r"""(?<![A-Za-z0-9])(?:https?|ftp|s3|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\s"'<>]+|(?<![A-Za-z0-9])(?:host(?:name)?|endpoint|server)["']?\x20*[:=]\x20*["']?([A-Za-z0-9.-]+\.[A-Za-z]{2,}(?::\d+)?)""", re.IGNORECASE | re.ASCII)
 _SCOPE_END = re.compile(r"\n[ \t\r]*\n")
 
 _SPANS = "array<struct<kind: string, start: int, end: int>>"
 
 
-def _looks_random(value: str) -> bool:
-    """Digits and both cases mixed, with at least 3.5 bits a character."""
-    if not (any(c.isdigit() for c in value) and any(c.islower() for c in value) and any(c.isupper() for c in value)):
+def _looks_random(value: str, one_case: bool = False) -> bool:
+    """Digits and letters of both cases (or of one) mixed, with at least 3.5 bits a character."""
+    lower, upper = any(c.islower() for c in value), any(c.isupper() for c in value)
+    if not (any(c.isdigit() for c in value) and (lower or upper if one_case else lower and upper)):
         return False
     return -sum(n / len(value) * math.log2(n / len(value)) for n in Counter(value).values()) >= 3.5
 
 
+def _value(run: str) -> str:
+    """The value of ``name=value``, else the whole run; padding at the end stays."""
+    return run[run.rstrip("=").rfind("=") + 1 :]
+
+
 def linked_parts(text: str, identifiers: list[tuple[int, int]]) -> list[tuple[str, int, int]]:
     """Weak secrets with an identifier or endpoint near them in their scope, and those partners."""
-    secrets = [m.span() for m in _WEAK_SECRET.finditer(text) if _looks_random(m[0])]
-    if not secrets:
+    # One case is enough for runs of letters and digits only; slugs and paths have other characters.
+    runs = [m for m in _WEAK_SECRET.finditer(text) if _looks_random(m[0]) or _value(m[0]).rstrip("=").isalnum() and _looks_random(_value(m[0]), one_case=True)]
+    if not runs:
         return []
     partners = [("linked_id", *span) for span in identifiers] + [("linked_id", *m.span(1)) for m in _IDENTIFIER.finditer(text)]
     partners += [("linked_endpoint", *m.span(m.lastindex or 0)) for m in _ENDPOINT.finditer(text)]
@@ -58,6 +65,11 @@ def linked_parts(text: str, identifiers: list[tuple[int, int]]) -> list[tuple[st
     starts = np.array([x[1] for x in partners])
     scopes = [m.start() for m in _SCOPE_END.finditer(text)]
     scope_of = np.searchsorted(scopes, starts)
+    ends = np.maximum.accumulate([x[2] for x in partners])
+    # The value of an identifier or endpoint is no secret unless it looks like one by itself.
+    values = [m.end() - len(_value(m[0])) for m in runs]
+    before = np.searchsorted(starts, values, side="right")
+    secrets = [m.span() for m, value, i in zip(runs, values, before, strict=True) if not i or ends[i - 1] <= value or _looks_random(_value(m[0]))]
     found, used = [], np.zeros(len(partners) + 1, int)
     for begin, end in secrets:
         first, last = np.searchsorted(starts, (begin - REACH, end + REACH))

@@ -162,7 +162,12 @@ def test_secrets_and_linked_parts(spark):
     # Made-up credentials.
     key = "Zx9Kq2Lm8Pw4Tr6Vb1"
     assert [s[0] for s in credentials.secret_spans(f"login: bob\npw {key}\nhost: db.example.com")] == ["linked_id", "linked_secret", "linked_endpoint"]
-    assert credentials.secret_spans(f"only {key} here") == []
+    for secret in (key, key.lower(), key.upper()):
+        text = f"POSTGRES_USER=app1\nDB_HOST=db.example.com\nDB_PASS={secret}"
+        assert [(kind, text[a:b]) for kind, a, b in credentials.secret_spans(text)] == [("linked_id", "app1"), ("linked_endpoint", "db.example.com"), ("linked_secret", f"DB_PASS={secret}")]
+        assert [s[0] for s in credentials.secret_spans(f"MAIL_LOGIN=bob {secret}")] == ["linked_id", "linked_secret"]
+        assert credentials.secret_spans(f"only {secret} here") == []
+    assert credentials.secret_spans("https://a.example.com/x?id=zx9kq2lm8pw4tr6vb1 https://b.example.com/2024-how-to-cook-well") == []
     assert credentials.secret_spans(f"login: bob\n\n{key}") == []
     assert credentials.secret_spans("token=abc secret: 'abcdef'")[0][1:] == (10, 25)
     docs = spark.createDataFrame([(1, 'a token = "abcdef123" b', 5), (2, None, 0)], "doc_id long, text string, n_chars long")
