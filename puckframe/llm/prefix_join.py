@@ -19,6 +19,8 @@ the threshold. The join works in these steps:
    differ. Linked sets share many prefix shingles, so the commonest of those
    that two classes share need not be looked at. No link between two classes
    is lost.
+5. The links inside each class are counted in blocks of bounded size, which
+   return counts for their members and never write out pairs.
 
 The documents must come from files or a checkpoint: a task that runs again must
 see its rows in the same order.
@@ -42,6 +44,10 @@ from puckframe.session import cut_lineage, read_table
 CHUNK_WORDS = 3_000_000
 #: A sketch has this many 64-bit words. Bit i tells whether an odd number of the set's shingles fall on i.
 SKETCH_WORDS = 8
+#: A class is cut into blocks of about this many shingles, and this many sets, to count its links.
+BLOCK_SHINGLES, BLOCK_SETS = 200_000, 1000
+#: Shingles whose owners are compared in one matrix product.
+BLOCK_COLUMNS = 4096
 
 _DEALT = "bucket int, chunk long, keys binary, owners binary, counts binary, about binary"
 _ABOUT = np.dtype([("doc_id", "<i8"), ("n", "<i8"), ("set1", "<i8"), ("set2", "<i8"), ("first", "?"), ("sketch", "<u8", SKETCH_WORDS)])
@@ -54,8 +60,7 @@ def linked_documents(docs: DataFrame, threshold_pct: int = 80, size: int = 5) ->
     ``n_shingles`` is the number of distinct shingles; a text with fewer words
     counts as one shingle, and one without words (or null) has none and links
     with nothing. ``component_id`` is the smallest doc_id that links reach.
-    ``n_links`` counts the other documents with the same set plus the verified
-    links of that set; links inside an already linked class may go unverified.
+    ``n_links`` is the number of other documents that the document links with.
     Only the columns doc_id and text are read. An empty table gives no rows.
     """
     spark = docs.sparkSession
@@ -72,7 +77,7 @@ def linked_documents(docs: DataFrame, threshold_pct: int = 80, size: int = 5) ->
     kinds = cut_lineage(kinds.withColumn("group_key", F.xxhash64("n", F.slice("shared", 1, F.col("posted")))))
     links = _links(kinds.where("posted > 0"), threshold_pct)
     reached = smallest_reachable(links)
-    degree = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("near"))
+    degree = _counted_links(kinds.join(reached, "id").select("id", "component_id", "n", "copies", "shared"), threshold_pct)
     classes = kinds.select("id", "set1", "set2", "copies").join(reached, "id", "left").join(degree, "id", "left").select(
         "set1", "set2", F.coalesce("component_id", "id").alias("component_id"), (F.col("copies") - 1 + F.coalesce("near", F.lit(0))).alias("n_links"))
     alone = shingled.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"), F.lit(0).cast("long").alias("n_links"))
@@ -119,6 +124,45 @@ def _links(kinds: DataFrame, threshold_pct: int) -> DataFrame:
     return first.union(_verified(pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")), members, threshold_pct))
 
 
+def _counted_links(members: DataFrame, threshold_pct: int) -> DataFrame:
+    """For each set of a class, the number of documents with other sets that it links with: id, near."""
+    sizes = members.groupBy("component_id").agg(F.ceil(F.greatest(F.sum("n") / BLOCK_SHINGLES, F.count("*") / BLOCK_SETS)).cast("int").alias("blocks"))
+    # Few classes have several blocks.
+    members = members.join(F.broadcast(sizes.where("blocks > 1")), "component_id", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    members = members.withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    members = members.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    members = members.select("id", "component_id", "n", "copies", "shared", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+
+    def count(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        ids, n, copies, block = (table[c].to_numpy() for c in ("id", "n", "copies", "block"))
+        low, high = table["low"][0].as_py(), table["high"][0].as_py()
+        rows = np.repeat(np.arange(len(ids)), table["shared"].combine_chunks().value_lengths().to_numpy())
+        _, columns, owners = np.unique(table["shared"].combine_chunks().flatten().to_numpy(), return_inverse=True, return_counts=True)
+        common = owners[columns] > 1
+        rows, columns = rows[common], (np.cumsum(owners > 1) - 1)[columns[common]]
+        order = np.argsort(columns, kind="stable")
+        rows, columns = rows[order], columns[order]
+        left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+        overlap = np.zeros((len(left), len(right)), np.int64)
+        width = int(columns[-1]) + 1 if len(columns) else 0
+        for begin in range(0, width, BLOCK_COLUMNS):
+            i, j = np.searchsorted(columns, (begin, begin + BLOCK_COLUMNS))
+            held = np.zeros((len(ids), min(BLOCK_COLUMNS, width - begin)), np.float32)
+            held[rows[i:j], columns[i:j] - begin] = 1
+            overlap += (held[left] @ held[right].T).astype(np.int64)
+        linked = (100 + threshold_pct) * overlap >= threshold_pct * (n[left][:, None] + n[right])
+        near = np.zeros(len(ids), np.int64)
+        if low == high:
+            np.fill_diagonal(linked, False)
+        else:
+            near[right] = copies[left] @ linked
+        near[left] = linked @ copies[right]
+        return pa.table({"id": ids, "near": near})
+
+    return members.groupBy("component_id", "low", "high").applyInArrow(count, "id long, near long").groupBy("id").agg(F.sum("near").alias("near"))
+
+
 def _telling_shingles(classes: DataFrame, threshold_pct: int) -> DataFrame:
     """For each pair of classes, enough of their common shingles to meet every linked pair of members.
 

@@ -46,19 +46,22 @@ def test_words_match_a_plain_split():
     assert len(set(zip(flat, hashes.tolist()))) == len(set(flat)) == len(set(hashes.tolist()))
 
 
-def test_prefix_join_matches_all_pairs(docs, texts):
+@pytest.mark.parametrize("block_sets", [1000, 2])
+def test_prefix_join_matches_all_pairs(docs, texts, monkeypatch, block_sets):
+    monkeypatch.setattr(prefix_join, "BLOCK_SETS", block_sets)
     sets = {}
     for i, text in texts.items():
         w = text.encode().lower().split()
         sets[i] = {tuple(w[k : k + 5]) for k in range(len(w) - 4)} if len(w) >= 5 else {tuple(w)} if w else set()
     lowest = {i: i for i in sets}
     links = [(a, b) for a, b in combinations(sets, 2) if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    degree = Counter(i for link in links for i in link)
     for _ in sets:
         for a, b in links:
             lowest[a] = lowest[b] = min(lowest[a], lowest[b])
-    found = {r.doc_id: (r.n_shingles, r.component_id) for r in prefix_join.linked_documents(docs).collect()}
+    found = {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in prefix_join.linked_documents(docs).collect()}
     assert len(links) > 5
-    assert found == {i: (len(sets[i]), lowest[i]) for i in sets}
+    assert found == {i: (len(sets[i]), lowest[i], degree[i]) for i in sets}
 
 
 @pytest.fixture(scope="module")
