@@ -138,7 +138,7 @@ def repeating_stretches(words: np.ndarray, first: np.ndarray) -> Iterator[tuple[
         sizes = np.diff(np.append(begins, len(places))) + _WINDOW - 1
         places = places[LEAST_PERIODS * apart[places] <= np.repeat(sizes, sizes - _WINDOW + 1)]
     begins = np.flatnonzero(np.diff(places, prepend=-2) != 1)
-    ends = np.append(begins[1:], len(places)) - 1
+    ends = np.flatnonzero(np.diff(places, append=len(words) + 1) != 1)
     yield from zip(places[begins].tolist(), (places[ends] + _WINDOW).tolist())
 
 
