@@ -24,11 +24,15 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from puckframe.llm.words import hashed_words, mix, packed, range_edges, unpacked
+from puckframe.llm.words import hashed_words, mix, packed, range_edges, text_slices, unpacked
 from puckframe.session import read_table, scratch_dir
 
-#: Words that a task holds at a time.
-CHUNK_WORDS = 2_500_000
+#: Words that a task holds at a time: about 150 MB with all that is worked out from them.
+CHUNK_WORDS = 1_000_000
+#: Bytes of text that are split into words at a time.
+_SLICE_BYTES = 2_000_000
+#: Stored counts lie in blocks of about this many bytes, so that a task reads little besides its own.
+_STORED_BLOCK = 4 << 20
 #: Frequency buckets are powers of two; ratios for the weights are counted in steps of a quarter power.
 RATIO_STEPS = 4
 EM_ROUNDS = 60
@@ -57,9 +61,9 @@ class _Chunk:
         before[np.concatenate([[0], ends[:-1] + 1])] = _END  # a text begins after another's end
         self.held_out = np.array([is_held_out(i) for i in self.doc_ids.tolist()])
         self.trained = np.repeat(~self.held_out, self.lengths)
-        self.words, self.word_at = np.unique(tokens, return_inverse=True)
-        self.pairs, self.pair_at = np.unique(mix(before * _PAIR + tokens), return_inverse=True)
-        self.before_at = np.searchsorted(self.words, before)
+        self.words, self.word_at = _numbered(tokens)
+        self.pairs, self.pair_at = _numbered(mix(before * _PAIR + tokens))
+        self.before_at = np.searchsorted(self.words, before).astype(np.int32)
         self.starts = ends + 1 - self.lengths
         content = mix(tokens + np.arange(len(tokens), dtype=np.uint64)).sum(dtype=np.uint64) ^ mix(self.doc_ids.astype(np.uint64)).sum(dtype=np.uint64)
         self.name = int(content.view(np.int64))
@@ -68,11 +72,17 @@ class _Chunk:
         return np.bincount(at[self.trained], minlength=size).astype(np.uint64)
 
 
+def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order, and each value's place among them."""
+    distinct, places = np.unique(values, return_inverse=True)
+    return distinct, places.astype(np.int32)
+
+
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Chunk]:
     held, count = [], 0
-    for batch in batches:
-        words, first = hashed_words(batch.column(1))
-        held.append((batch.column(0).to_numpy(zero_copy_only=False), words, np.diff(first)))
+    for part in (batch.slice(i, j - i) for batch in batches for i, j in text_slices(batch.column(1), _SLICE_BYTES)):
+        words, first = hashed_words(part.column(1))
+        held.append((part.column(0).to_numpy(zero_copy_only=False), words, np.diff(first)))
         count += len(words)
         if count >= CHUNK_WORDS:
             yield _Chunk(held)
@@ -120,10 +130,11 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], [x.split()[0] for x in _COUNTED.split(", ")])
 
 
-def _own_counts(chunk: _Chunk, folder: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _own_counts(chunk: _Chunk, folder: str, slots: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each token: counts of the pair that it ends, of the word before it and of itself."""
     store, root = fs.FileSystem.from_uri(folder)
-    stored = pq.read_table(posixpath.join(root, f"chunk={chunk.name}"), filesystem=store, partitioning=None, columns=["bucket", "pairs", "counts"]).to_pylist()
+    slot = posixpath.join(root, f"slot={chunk.name % slots}")
+    stored = pq.read_table(slot, filesystem=store, partitioning=None, columns=["bucket", "pairs", "counts"], filters=[("chunk", "=", chunk.name)]).to_pylist()
     found = []
     for pairs, keys in ((False, chunk.words), (True, chunk.pairs)):
         own = {r["bucket"]: r["counts"] for r in stored if r["pairs"] == pairs}
@@ -176,15 +187,17 @@ def score_texts(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     folder = scratch_dir(spark, "word-counts")
-    _count(docs, 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))).repartition("chunk").write.partitionBy("chunk").parquet(folder)
-    kinds = "bucket int, pairs boolean, counts binary, tokens long, types long, chunk long"
+    slots = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counted = _count(docs, 4 * slots).withColumn("slot", F.pmod("chunk", F.lit(slots)))
+    counted.repartition(slots, "slot").sortWithinPartitions("slot", "chunk").write.option("parquet.block.size", _STORED_BLOCK).partitionBy("slot").parquet(folder)
+    kinds = "bucket int, chunk long, pairs boolean, counts binary, tokens long, types long, slot int"
     totals = spark.read.schema(kinds).parquet(folder).agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("types"), F.lit(0))).first()
     tokens, types = map(int, totals)
     floor = 1 / (types + 1)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches):
-            pair, before, word = (x[chunk.trained] - 1 for x in _own_counts(chunk, folder))  # the predicted token is deleted
+            pair, before, word = (x[chunk.trained] - 1 for x in _own_counts(chunk, folder, slots))  # the predicted token is deleted
             after = np.divide(pair, before, out=np.zeros(len(pair)), where=before > 0)
             steps = np.column_stack([_bucket(before), _step(after / floor), _step(word / max(tokens - 1, 1) / floor)])
             coded, rows = np.unique(steps @ np.array([1 << 24, 1 << 12, 1]), return_counts=True)
@@ -196,7 +209,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches):
-            pair, before, word = _own_counts(chunk, folder)
+            pair, before, word = _own_counts(chunk, folder, slots)
             after = np.divide(pair, before, out=np.zeros(len(pair)), where=before > 0)
             mixed = weights[_bucket(before)]
             model = np.log10(mixed[:, 0] * after + mixed[:, 1] * word / max(tokens, 1) + mixed[:, 2] * floor)

@@ -19,13 +19,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from puckframe.llm.words import hashed_windows, mix
+from puckframe.llm.words import hashed_windows, mix, text_slices
 
 #: A run has at least this many words and this many times its period.
 LEAST_WORDS = 6
 LEAST_PERIODS = 4
 #: Any window of this many words in such a run lies there again one period away.
 _WINDOW = 5
+#: Bytes of text that are searched at a time.
+SLICE_BYTES = 4_000_000
 _RESULT = "doc_id long, n_words long, runs array<struct<start:long,length:long,period:long>>, collapsed string"
 
 
@@ -170,7 +172,7 @@ def find_runs(docs: DataFrame) -> DataFrame:
     """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(i, j - i) for whole in batches for i, j in text_slices(whole.column(1), SLICE_BYTES)):
             words, first = _split(batch.column(1))
             numbers = words.dictionary_encode().indices.to_numpy(zero_copy_only=False).astype(np.int64)
             kept, found = np.ones(len(words), bool), [[] for _ in range(batch.num_rows)]

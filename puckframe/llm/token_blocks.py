@@ -21,12 +21,13 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from puckframe.llm.pieces import encoded_texts
+from puckframe.llm.words import text_slices
 from puckframe.session import cut_lineage, read_table, scratch_dir
 
 BLOCK_IDS = 1024
@@ -35,6 +36,10 @@ WIDTH_PERCENTILE = 90
 #: A task closes a file once it holds this many ids.
 FILE_IDS = 4_000_000
 SUFFIX = ".ids"
+#: Bytes of text that are split into words at a time.
+SLICE_BYTES = 8_000_000
+#: Words whose ids a worker keeps before it starts afresh: about 130 MB.
+KEPT_WORDS = 600_000
 
 _BLOCK = np.dtype([("start", "<u8"), ("lowest", "<u4"), ("width", "u1"), ("exceptions", "<u2")])
 _EXCEPTION = np.dtype([("place", "<u2"), ("value", "<u4")])
@@ -134,23 +139,30 @@ def _tokenizer(tokenizer_json: str):
     return Tokenizer.from_str(tokenizer_json), {}
 
 
-def _encoded(texts: list[str], tokenizer_json: str) -> Iterator[bytes]:
-    """Ids of each text. The tokenizer drops white space before it merges, so words encode on their own."""
-    tokenizer, known = _tokenizer(tokenizer_json)
+def _encoded(texts: pa.Array, tokenizer_json: str) -> Iterator[bytes]:
+    """Ids of each text as little-endian 32-bit numbers.
 
-    def encode(words: list[str]) -> Iterator[bytes]:
-        for i in range(0, len(words), 20_000):
-            for found in tokenizer.encode_batch_fast(words[i : i + 20_000], add_special_tokens=False):
-                yield np.array(found.ids, "<u4").tobytes()
-
-    return encoded_texts(texts, _words, encode, known)
-
-
-def _words(text: str) -> list[str]:
-    """Words that encode like the text. The tokenizer ignores case, but not in its special tokens."""
-    if text.isascii() and "<|" not in text:
-        text = text.lower()
-    return text.replace("\n", " ").split(" ")
+    The tokenizer drops white space before it merges, so words encode on their own,
+    each distinct one once. It ignores case, except in its special tokens.
+    """
+    (tokenizer, known), texts = _tokenizer(tokenizer_json), texts.cast(pa.large_string()).fill_null("")
+    texts = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
+    for begin, end in text_slices(texts, SLICE_BYTES):
+        lists = pc.ascii_split_whitespace(texts[begin:end])
+        words = pc.list_flatten(lists).dictionary_encode()
+        distinct = words.dictionary.to_pylist()
+        if len(known) > KEPT_WORDS:
+            known.clear()
+        new = [word for word in distinct if word not in known]
+        for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
+            known[word] = np.array(found.ids, "<u4").tobytes()
+        packed = list(map(known.__getitem__, distinct))
+        offsets = np.cumsum([0, *map(len, packed)]) // 4
+        ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(packed), "<u4")))
+        of_words = ids.take(words.indices)
+        packed = pc.list_flatten(of_words).to_numpy().tobytes()
+        bounds = (4 * of_words.offsets.to_numpy().astype(np.int64)[lists.offsets.to_numpy()]).tolist()
+        yield from (packed[i:j] for i, j in zip(bounds, bounds[1:]))
 
 
 def write_id_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = 1) -> DataFrame:
@@ -185,8 +197,7 @@ def write_id_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: in
             return pa.RecordBatch.from_pylist([{"file": name, "first_doc_id": doc_ids[0], "n_documents": len(doc_ids), "n_ids": len(ids)}])
 
         for batch in batches:
-            texts = batch.column(1).fill_null("").to_pylist()
-            for doc_id, ids in zip(batch.column(0).to_pylist(), _encoded(texts, tokenizer_json), strict=True):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), _encoded(batch.column(1), tokenizer_json), strict=True):
                 held.append((doc_id, ids + end))
                 count += len(ids) // 4 + 1
                 if count >= FILE_IDS:

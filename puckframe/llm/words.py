@@ -8,9 +8,11 @@ all its bytes, so operators that compare words never build Python strings.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -22,6 +24,14 @@ _ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B
 _LONG_WORD = 256
 
 
+def text_slices(texts: pa.Array, size: int) -> Iterator[tuple[int, int]]:
+    """Cut a text column into slices of about ``size`` bytes; longer texts stay whole."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    cuts = np.unique(np.searchsorted(ends, np.arange(size, ends[-1] if len(ends) else 0, size)))
+    bounds = [0, *cuts[cuts > 0].tolist(), len(texts)]
+    return zip(bounds, bounds[1:])
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one."""
     values = (values ^ (values >> np.uint64(32))) * _ODD[4]
