@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from puckframe.operators import features, orientation, penalties, sequence
 from puckframe.operators import plays as plays_ops
 from puckframe.plans import common
-from puckframe.session import dataset_dir
-from puckframe.sources import feeds, fetch, game_ids
+from puckframe.session import cut_lineage, dataset_dir, table_path
+from puckframe.sources import archive, exports, feeds, fetch, game_ids
 
 
 def ingest_game_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,3 +199,24 @@ def suspicious_goals(spark: SparkSession, data_dir: str, min_distance: int = 100
 def play_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = common.table(spark, data_dir, "prediction_log")
     return plays_ops.play_lookup(common.plays(spark, data_dir), keys)
+
+
+def import_shot_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shots of old CSV exports as one typed table.
+
+    Lines that don't fit go to ``export_quarantine`` under the shared folder, with
+    file name, line number and text; a rerun overwrites it.
+    """
+    latest = exports.latest_exports(common.table(spark, data_dir, "shot_exports"))
+    lines = cut_lineage(exports.typed_lines(exports.export_lines(latest)))
+    bad = lines.where("is_bad").select("file_name", "line_no", "line")
+    bad.write.mode("overwrite").parquet(dataset_dir(spark, data_dir, "warehouse", "export_quarantine"))
+    return lines.where("NOT is_bad").select(*exports.COLUMNS)
+
+
+def archive_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the raw game documents as JSON by game type and season, and measure what the archive gives back."""
+    docs = spark.read.parquet(table_path(data_dir, "game_feeds"))
+    path = dataset_dir(spark, data_dir, "archive", "game_feeds")
+    archive.archive_documents(docs, path)
+    return archive.document_sizes(archive.restored_documents(spark, path, docs.schema))
