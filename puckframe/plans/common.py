@@ -15,6 +15,11 @@ def game_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.read_game_feeds(spark, table_path(data_dir, "game_feeds"))
 
 
+def all_game_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored documents of the regular seasons and of the playoffs kept apart."""
+    return game_documents(spark, data_dir).unionByName(feeds.read_game_feeds(spark, table_path(data_dir, "playoff_feeds")))
+
+
 def kept_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.kept_games(game_documents(spark, data_dir))
 

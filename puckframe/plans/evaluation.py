@@ -8,10 +8,15 @@ a goal.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from puckframe.operators import evaluation, predictions
+from puckframe.operators import evaluation, orientation, players, predictions
+from puckframe.operators import plays as plays_ops
 from puckframe.plans import common
-from puckframe.session import cut_lineage, dataset_dir
+from puckframe.session import cut_lineage, dataset_dir, path_exists
+from puckframe.sources import registry
+
+PLAYER_MODEL = ("xg-logistic-distance-angle", "1.1.0")
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,3 +95,33 @@ def run_metrics(spark: SparkSession, data_dir: str, run: str = "prediction-log")
     evaluation.write_run_metrics(metrics, table_dir)
     stored = spark.read.schema(metrics.schema).parquet(table_dir)  # else a run named 001 is read as a number
     return stored.where(stored.run == run).select("run", "model_name", "model_version", "metric", "value")
+
+
+def store_scored_shots(spark: SparkSession, data_dir: str, path: str, model: tuple[str, str] = PLAYER_MODEL) -> None:
+    """Score all located shots with a registered logistic model and store them by season, with their players."""
+    shots = plays_ops.shot_events(common.plays(spark, data_dir), keep=["players"])
+    shots = cut_lineage(shots.withColumn("roles", players.players_in_roles(F.col("players"))).drop("players"))
+    fitting = [m for m in registry.ready_logistic_models(common.table(spark, data_dir, "model_versions")) if (m["model_name"], m["version"]) == model]
+    score = registry.logistic_score(fitting[0]) if fitting else F.lit(None).cast("double")  # an unknown model scores nothing
+    scored = orientation.shot_geometry(shots, scope="all").withColumn("score", score).where("score IS NOT NULL")
+    scored = scored.select("season", "game_id", "event_idx", "team_shot", "is_goal", "score", "roles").hint("rebalance", "season")
+    scored.write.mode("overwrite").partitionBy("season").parquet(path)
+
+
+def player_xg(spark: SparkSession, data_dir: str, season: int | None = None, team_shot: str | None = None, model: tuple[str, str] = PLAYER_MODEL) -> DataFrame:
+    """Goals against expected goals for every shooter and goalie.
+
+    Without a season, all shots are scored and stored anew. With one, only that
+    season's stored shots are read; they are stored first if no run has done so.
+    ``team_shot`` keeps the shots of one team.
+    """
+    path = dataset_dir(spark, data_dir, "warehouse", "scored_shots", "-".join(model))
+    if season is None or not path_exists(spark, path):
+        store_scored_shots(spark, data_dir, path, model)
+    schema = "game_id BIGINT, event_idx INT, team_shot STRING, is_goal BOOLEAN, score DOUBLE, roles ARRAY<STRUCT<role: STRING, player_id: BIGINT, player_name: STRING>>, season INT"
+    scored = spark.read.schema(schema).parquet(path)
+    if season is not None:
+        scored = scored.where(F.col("season") == season)
+    if team_shot is not None:
+        scored = scored.where(F.col("team_shot") == team_shot)
+    return players.player_totals(scored)

@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from puckframe.operators import design as D
-from puckframe.operators import evaluation, models
+from puckframe.operators import evaluation, features, models
+from puckframe.operators import plays as plays_ops
 from puckframe.plans import common
 from puckframe.session import cut_lineage, dataset_dir
+from puckframe.sources import feeds
 
 LOGISTIC_SETS = {
     "distance": ["shot_distance"],
@@ -195,3 +197,45 @@ def test_auc(scores: DataFrame, labels: DataFrame) -> float | None:
     """Test AUC of ``scores`` (key, score) against the label of ``labels`` (key, label)."""
     scored = scores.join(labels.select(*D.KEY, F.col("label").cast("int").alias("label")), D.KEY)
     return evaluation.roc_auc(scored.withColumn("g", F.lit(1)), ["g"]).first()["auc"]
+
+
+def compare_on_unseen_season(rows: DataFrame, boosted: dict = models.BOOSTED_TUNED, epochs: int = models.NETWORK["epochs"]) -> DataFrame:
+    """Fit every expected-goal model on the 'train' rows and measure it on each test split.
+
+    Encoders, scalers and models see train rows only; a category that they never
+    saw has a slot of its own. A split without rows has no metrics.
+    """
+    train, test = rows.where("split = 'train'"), rows.where("split LIKE 'test%'")
+    fitted = D.encoder().fit(train)
+    encoded = cut_lineage(D.encode(rows.where("split = 'train' OR split LIKE 'test%'"), fitted))
+    keep = [*D.KEY, "split", D.LABEL]
+    scores = {f"logistic_{name}": models.score(models.fit_logistic(train, columns), test, keep) for name, columns in LOGISTIC_SETS.items()}
+    encoded_train, encoded_test = encoded.where("split = 'train'"), encoded.where("split <> 'train'")
+    scores["boosted_tuned"] = models.score(models.boosted(boosted).fit(encoded_train), encoded_test, keep)
+    inputs, size = models.standardized_inputs(encoded)
+    inputs = cut_lineage(inputs.select(*keep, "x", "label"))
+    weights, _ = models.train_network(inputs.where("split = 'train'"), size, epochs=epochs)
+    scores["neural"] = models.network_scores(inputs.where("split <> 'train'"), weights, size, keep)
+
+    scored = None
+    for name, part in scores.items():
+        part = part.select(F.lit(name).alias("model"), "split", F.col(D.LABEL).alias("label"), "score")
+        scored = part if scored is None else scored.unionByName(part)
+    scored, by = cut_lineage(scored), ["model", "split"]
+    correct = (F.col("score") > 0.5).cast("int") == F.col("label")
+    counts = scored.groupBy(*by).agg(F.count("*").alias("n"), F.sum("label").cast("bigint").alias("goals"), F.avg(correct.cast("double")).alias("accuracy"))
+    wanted = rows.sparkSession.createDataFrame([(m, s) for m in scores for s in ("test_regular", "test_playoff")], "model string, split string")
+    joined = wanted.join(counts, by, "left").join(evaluation.roc_auc(scored, by), by, "left").join(evaluation.log_loss(scored, by).drop("n"), by, "left")
+    return joined.select(*by, F.coalesce("n", F.lit(0).cast("bigint")).alias("n"), F.coalesce("goals", F.lit(0).cast("bigint")).alias("goals"), "accuracy", "auc", "log_loss")
+
+
+def unseen_season_rows(spark: SparkSession, data_dir: str, test_season: int = 2020) -> DataFrame:
+    """Design rows of regular season and playoffs, split by season."""
+    plays = cut_lineage(plays_ops.flatten_plays(feeds.kept_games(common.all_game_documents(spark, data_dir))))
+    shots = features.shot_features(features.tidy_shots(plays))
+    return cut_lineage(D.season_holdout(D.feature_table(shots), test_season))
+
+
+def unseen_season_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final test of the expected-goal models on a season that they never saw."""
+    return compare_on_unseen_season(unseen_season_rows(spark, data_dir))

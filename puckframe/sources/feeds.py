@@ -28,26 +28,6 @@ def read_game_feeds(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.STORED_DOCUMENT_SCHEMA).parquet(path)
 
 
-def read_feed_documents(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Recursive scan of raw JSON game documents, one per file or per line."""
-    return (
-        spark.read.schema(schemas.DOCUMENT_SCHEMA)
-        .option("recursiveFileLookup", "true")
-        .json(path, multiLine=multi_line)
-    )
-
-
-def write_feed_documents(docs: DataFrame, path: str) -> None:
-    """Store raw documents as JSON Lines, partitioned by game type and season."""
-    (
-        docs.withColumn("game_type", clock.game_type_of("gamePk"))
-        .withColumn("season", clock.season_of("gamePk"))
-        .write.mode("overwrite")
-        .partitionBy("game_type", "season")
-        .json(path)
-    )
-
-
 def invalid_reason(doc: Column | None = None) -> Column:
     """First validation rule a document breaks, or NULL when it is valid.
 

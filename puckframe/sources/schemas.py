@@ -14,7 +14,7 @@ PLAY_DDL = """
     about: STRUCT<period: INT, periodTime: STRING, goals: STRUCT<home: INT, away: INT>>,
     coordinates: STRUCT<x: DOUBLE, y: DOUBLE>,
     team: STRUCT<triCode: STRING, name: STRING>,
-    players: ARRAY<STRUCT<playerType: STRING, player: STRUCT<fullName: STRING>>>
+    players: ARRAY<STRUCT<playerType: STRING, player: STRUCT<id: BIGINT, fullName: STRING>>>
 """
 
 SIDE_DDL = "STRUCT<rinkSide: STRING, shotsOnGoal: INT>"
