@@ -80,15 +80,16 @@ def uniform(seed: int, *cols: str) -> Column:
     return (F.pmod(h, F.lit(2**53)) / F.lit(TWO_53)).cast("double")
 
 
-def feature_table(shot_features: DataFrame, features: list[str] = EXTENDED_FEATURES) -> DataFrame:
+def feature_table(shot_features: DataFrame, features: list[str] = EXTENDED_FEATURES, required: list[str] | None = None) -> DataFrame:
     """Complete design rows: booleans as 0/1, rows with a missing numeric dropped.
 
-    A missing category is kept; the encoder gives it its own slot.
+    A missing category is kept; the encoder gives it its own slot. ``required``
+    names the numerics that must be there, by default all of ``features``.
     """
     cols = [F.col(c).cast("int").alias(c) if c in ("is_rebound", "empty_net") else F.col(c) for c in features]
     out = shot_features.select(*KEY, *cols, F.col(LABEL).cast("int").alias(LABEL))
     numeric = [c for c in features if c not in CATEGORICAL]
-    return out.na.drop(subset=numeric)
+    return out.na.drop(subset=numeric if required is None else required)
 
 
 def export_csv(design: DataFrame, path: str) -> None:

@@ -193,12 +193,6 @@ def score_shots(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.score_with_logistic_models(shots, reg)
 
 
-def test_auc(scores: DataFrame, labels: DataFrame) -> float | None:
-    """Test AUC of ``scores`` (key, score) against the label of ``labels`` (key, label)."""
-    scored = scores.join(labels.select(*D.KEY, F.col("label").cast("int").alias("label")), D.KEY)
-    return evaluation.roc_auc(scored.withColumn("g", F.lit(1)), ["g"]).first()["auc"]
-
-
 def compare_on_unseen_season(rows: DataFrame, boosted: dict = models.BOOSTED_TUNED, epochs: int = models.NETWORK["epochs"]) -> DataFrame:
     """Fit every expected-goal model on the 'train' rows and measure it on each test split.
 
