@@ -23,14 +23,12 @@ from puckframe.session import read_table
 
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "linked_id", "linked_secret", "linked_endpoint")
-#: How far a complementary part may lie from a weak secret, in characters.
-REACH = 300
 
 _ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 #: A random-looking run of letters and digits: no proof of a secret by itself.
-_WEAK_SECRET = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,128}(?![A-Za-z0-9+/_=-])")
+_WEAK_SECRET = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}(?![A-Za-z0-9+/_=-])")
 _IDENTIFIER = re.compile(r"""(?<![A-Za-z0-9])(?:user(?:name)?|login|account|client_?id|key_?id|access_?id)["']?\x20*[:=]\x20*["']?([A-Za-z0-9@+/_.-]{3,})""", re.IGNORECASE | re.ASCII)
 _ENDPOINT = re.compile(r"""(?<![A-Za-z0-9])(?:https?|ftp|s3|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\s"'<>]+|(?<![A-Za-z0-9])(?:host(?:name)?|endpoint|server)["']?\x20*[:=]\x20*["']?([A-Za-z0-9.-]+\.[A-Za-z]{2,}(?::\d+)?)""", re.IGNORECASE | re.ASCII)
 _SCOPE_END = re.compile(r"\n[ \t\r]*\n")
@@ -52,7 +50,7 @@ def _value(run: str) -> str:
 
 
 def linked_parts(text: str, identifiers: list[tuple[int, int]]) -> list[tuple[str, int, int]]:
-    """Weak secrets with an identifier or endpoint near them in their scope, and those partners."""
+    """Weak secrets with an identifier or endpoint in their scope, however far apart, and those partners."""
     # One case is enough for runs of letters and digits only; slugs and paths have other characters.
     runs = [m for m in _WEAK_SECRET.finditer(text) if _looks_random(m[0]) or _value(m[0]).rstrip("=").isalnum() and _looks_random(_value(m[0]), one_case=True)]
     if not runs:
@@ -72,10 +70,8 @@ def linked_parts(text: str, identifiers: list[tuple[int, int]]) -> list[tuple[st
     secrets = [m.span() for m, value, i in zip(runs, values, before, strict=True) if not i or ends[i - 1] <= value or _looks_random(_value(m[0]))]
     found, used = [], np.zeros(len(partners) + 1, int)
     for begin, end in secrets:
-        first, last = np.searchsorted(starts, (begin - REACH, end + REACH))
         own = np.searchsorted(scopes, begin)
-        first = max(first, np.searchsorted(scope_of, own))
-        last = min(last, np.searchsorted(scope_of, own, side="right"))
+        first, last = np.searchsorted(scope_of, own), np.searchsorted(scope_of, own, side="right")
         inside = np.searchsorted(starts, (begin, end))  # a partner inside the secret itself is no other part
         if last - first > max(0, min(last, inside[1]) - max(first, inside[0])):
             found.append(("linked_secret", begin, end))

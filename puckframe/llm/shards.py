@@ -62,9 +62,8 @@ def sharded_documents(docs: DataFrame, shards: int = 16, ranges: int | None = No
     """A shard for every document: doc_id, size, text_crc32, shard, slot.
 
     Shards get nearly equal bytes. ``size`` is the text's UTF-8 length plus one
-    for its end; a null text counts as empty. Equal texts share a shard, except
-    that a group larger than half a fair share is cut into pieces of about that
-    size, since no placement of it whole could be even. ``slot`` numbers a
+    for its end; a null text counts as empty. Equal texts share a shard; where
+    their bytes exceed a fair share, the other shards are levelled around it. ``slot`` numbers a
     shard's documents from 0 in ascending doc_id order within hash ranges.
     Repeated rows count as documents of their own.
     """
@@ -75,25 +74,16 @@ def sharded_documents(docs: DataFrame, shards: int = 16, ranges: int | None = No
         F.col("doc_id").cast("long"), (F.length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.md5(text).alias("text_key"),
     )
     keyed = cut_lineage(keyed)
-    fair = keyed.agg((F.sum("size") / (2 * shards)).alias("half_share"))
-    groups = keyed.groupBy("text_key", "size").agg(F.count("*").alias("copies"))
-    groups = groups.crossJoin(F.broadcast(fair)).select(  # one row
-        "text_key", "size", "copies", F.greatest(F.lit(1), F.least("copies", F.ceil(F.col("size") * F.col("copies") / F.col("half_share")))).alias("pieces"))
-    groups = cut_lineage(groups)
-
-    # Documents of a cut group go to its pieces by a hash of their ids.
-    pieces = groups.select("text_key", "size", "copies", "pieces", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece"))
-    whole = pieces.where("pieces = 1").select("text_key", "piece", (F.col("size") * F.col("copies")).alias("bytes"))
-    large = groups.where("pieces > 1").select("text_key", "pieces")
-    counted = keyed.join(F.broadcast(large), "text_key").groupBy("text_key", _piece().alias("piece")).agg(F.sum("size").alias("bytes"))  # at most 2 * shards rows
-    parts = whole.union(counted).withColumn("range", F.pmod(F.xxhash64("text_key", "piece"), F.lit(ranges)).cast("int"))
+    whole = keyed.agg((F.sum("size") / (2 * shards)).alias("many_bytes"), (F.count("*") / (2 * shards)).alias("many_rows"))
+    groups = cut_lineage(keyed.groupBy("text_key").agg(F.sum("size").alias("bytes"), F.count("*").alias("copies")))
+    parts = groups.select("text_key", "bytes", F.pmod(F.xxhash64("text_key"), F.lit(ranges)).cast("int").alias("range"))
 
     def place(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values(["bytes", "text_key", "piece"], ascending=False)
+        frame = frame.sort_values(["bytes", "text_key"], ascending=False)
         frame["part"] = _placed(frame["bytes"], BUNDLES[frame["range"].iloc[0] % len(BUNDLES)])
-        return frame[["text_key", "piece", "range", "part", "bytes"]]
+        return frame[["text_key", "range", "part", "bytes"]]
 
-    placed = cut_lineage(parts.groupBy("range").applyInPandas(place, "text_key string, piece long, range int, part int, bytes long"))
+    placed = cut_lineage(parts.groupBy("range").applyInPandas(place, "text_key string, range int, part int, bytes long"))
 
     def combine(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         frame = pd.concat(frames)
@@ -103,9 +93,12 @@ def sharded_documents(docs: DataFrame, shards: int = 16, ranges: int | None = No
 
     sums = placed.groupBy("range", "part").agg(F.sum("bytes").alias("bytes"))  # one row a bundle
     shard_of_part = cut_lineage(sums.coalesce(1).mapInPandas(combine, "range int, part int, shard int"))
-    shard_of_text = placed.join(shard_of_part, ["range", "part"]).select("text_key", "piece", "shard")
-    located = keyed.join(F.broadcast(large), "text_key", "left").withColumn("piece", F.when(F.col("pieces").isNull(), 0).otherwise(_piece()))
-    located = cut_lineage(located.join(shard_of_text, ["text_key", "piece"]).select("doc_id", "size", "text_crc32", "shard"))
+    shard_of_text = cut_lineage(placed.join(shard_of_part, ["range", "part"]).select("text_key", "shard"))
+    # Texts with very many copies, at most 4 * shards of them, stay out of the shuffle.
+    frequent = groups.join(F.broadcast(whole), (F.col("bytes") > F.col("many_bytes")) | (F.col("copies") > F.col("many_rows"))).select("text_key")  # one row
+    frequent = cut_lineage(shard_of_text.join(F.broadcast(frequent), "text_key"))
+    others = keyed.join(F.broadcast(frequent), "text_key", "left_anti").join(shard_of_text, "text_key")
+    located = cut_lineage(keyed.join(F.broadcast(frequent), "text_key").unionByName(others).select("doc_id", "size", "text_crc32", "shard"))
     return _numbered(located, ranges)
 
 
@@ -116,10 +109,6 @@ def _placed(sizes: pd.Series, parts: int) -> np.ndarray:
     return differenced(alone)[:, 0]
 
 
-def _piece() -> F.Column:
-    return F.pmod(F.xxhash64("doc_id"), F.col("pieces"))
-
-
 def _numbered(located: DataFrame, ranges: int) -> DataFrame:
     """Add ``slot``: a gapless number from 0 within each shard, counted range by range."""
     dealt = located.withColumn("range", F.pmod(F.xxhash64("doc_id"), F.lit(ranges)).cast("int"))

@@ -274,3 +274,26 @@ def test_language_model(docs, texts):
 @pytest.mark.parametrize("operator", [prefix_join.linked_documents, credentials.find_secrets, shards.sharded_documents, interpolated_lm.score_texts, quality_rules.keep_good])
 def test_empty_tables(docs, operator):
     assert operator(docs.limit(0)).collect() == []
+
+
+def test_linked_secrets_of_any_length_and_distance_in_a_scope():
+    # Made-up credentials.
+    draw = random.Random(8)
+    key = "".join(draw.choice("abcdefghjkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789") for _ in range(400))
+    far = "user=somebody\n" + "plain words " * 200 + key
+    assert ("linked_secret", len(far) - 400, len(far)) in credentials.secret_spans(far)
+    apart = far.replace("plain words", "plain\n\nwords", 1)
+    assert not [x for x in credentials.secret_spans(apart) if x[0] == "linked_secret"]
+
+
+@pytest.mark.parametrize("copies", [11, 40])
+def test_equal_texts_always_share_a_shard(spark, copies):
+    # One text holds 0.7 or 2.5 fair shares of 16.
+    rows = [(i, "x" * 999) for i in range(copies)] + [(100 + i, _prose(i, 20)) for i in range(1500)]
+    found = shards.sharded_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == len(rows) and len({r.shard for r in found if r.doc_id < 100}) == 1
+    sizes = Counter()
+    for r in found:
+        sizes[r.shard] += r["size"]
+    others = [n for s, n in sizes.items() if copies == 11 or s != max(sizes, key=sizes.get)]
+    assert len(sizes) == 16 and max(others) - min(others) < 0.02 * max(others)
