@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from puckframe.operators import design as D
 from puckframe.operators import evaluation, features, models
 from puckframe.operators import plays as plays_ops
+from puckframe.operators.boosting import Settings, grow_models
 from puckframe.plans import common
 from puckframe.session import cut_lineage, dataset_dir
 from puckframe.sources import feeds
@@ -193,7 +194,11 @@ def score_shots(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.score_with_logistic_models(shots, reg)
 
 
-def compare_on_unseen_season(rows: DataFrame, boosted: dict = models.BOOSTED_TUNED, epochs: int = models.NETWORK["epochs"]) -> DataFrame:
+#: The tuned boosted model for ``grow_models``, scored on the rows of fold 1.
+UNSEEN_TUNED = Settings(held_out=1, trees=600, depth=5, rate=0.02, row_share=0.6, column_share=0.8)
+
+
+def compare_on_unseen_season(rows: DataFrame, boosted: Settings = UNSEEN_TUNED, epochs: int = models.NETWORK["epochs"]) -> DataFrame:
     """Fit every expected-goal model on the 'train' rows and measure it on each test split.
 
     Encoders, scalers and models see train rows only; a category that they never
@@ -204,8 +209,9 @@ def compare_on_unseen_season(rows: DataFrame, boosted: dict = models.BOOSTED_TUN
     encoded = cut_lineage(D.encode(rows.where("split = 'train' OR split LIKE 'test%'"), fitted))
     keep = [*D.KEY, "split", D.LABEL]
     scores = {f"logistic_{name}": models.score(models.fit_logistic(train, columns), test, keep) for name, columns in LOGISTIC_SETS.items()}
-    encoded_train, encoded_test = encoded.where("split = 'train'"), encoded.where("split <> 'train'")
-    scores["boosted_tuned"] = models.score(models.boosted(boosted).fit(encoded_train), encoded_test, keep)
+    folds = encoded.withColumn("fold", F.when(F.col("split") == "train", 0).otherwise(1))
+    grown = grow_models(folds, [boosted]).where("feature IS NULL").select(*D.KEY, "score")
+    scores["boosted_tuned"] = encoded.select(*keep).join(grown, D.KEY)
     inputs, size = models.standardized_inputs(encoded)
     inputs = cut_lineage(inputs.select(*keep, "x", "label"))
     weights, _ = models.train_network(inputs.where("split = 'train'"), size, epochs=epochs)

@@ -10,12 +10,13 @@ reuses the batch operators on each micro-batch:
 2. derive shots, previous plays and geometry per poll (each poll is its own
    document: the operators are keyed by snapshot id while deriving, and the
    game id is restored afterwards);
-3. keep each scorable shot the first time it appears (an anti join against
-   the shots emitted by earlier batches), score it with a registry model
-   and summarize the games touched.
+3. keep each scorable shot the first time it appears: the shot table is the
+   memory of the shots seen so far, and a batch writes a known shot again only
+   where a late poll was received before the one it came from; score the new
+   shots with a registry model and summarize the games touched.
 
-Every sink is partitioned by ``batch_id`` and each batch overwrites only its
-own partition, and the anti join ignores the current batch, so a batch
+Every sink is partitioned by ``batch_id``, each batch overwrites only its
+own partition and remembers earlier batches only, so a batch
 replayed after a failure rewrites the same rows instead of adding copies.
 The stream's checkpoint lets a stopped query resume without gaps or repeats.
 """
@@ -42,10 +43,9 @@ def parse_polls(polls: DataFrame) -> DataFrame:
         "body", schemas.POLL_BODY_SCHEMA, {"columnNameOfCorruptRecord": schemas.CORRUPT_FIELD, "mode": "PERMISSIVE"}
     )
     parsed = polls.withColumn("doc", doc)
-    # The parser skips text after a value, so the body is read as the only element of an array.
-    elements = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
-    first, second = (F.variant_get(elements, f"$[{i}]", "variant") for i in (0, 1))
-    one_object = F.schema_of_variant(first).startswith("OBJECT") & second.isNull()
+    # The parser skips text after a value, so the body is also read as one element of an array that ends behind it.
+    elements = F.from_json(F.concat(F.lit("["), "body", F.lit(",0]")), "array<string>")
+    one_object = (F.size(elements) == 2) & F.get(elements, F.lit(0)).startswith("{")
     reason = (
         F.when((F.col("http_status") != HTTP_OK) | F.col("body").isNull(), F.lit("http_error"))
         .when(
@@ -126,6 +126,9 @@ NEW_SHOT_COLUMNS = [
     "shot_type",
 ]
 
+#: Columns of the shot table that tell which shots are known, and from which poll.
+SEEN_SCHEMA = "game_id BIGINT, event_idx INT, first_snapshot_id BIGINT, received_at TIMESTAMP, batch_id BIGINT"
+
 
 class LiveScorer:
     """Sinks and per-batch logic of the live scoring stream.
@@ -147,6 +150,17 @@ class LiveScorer:
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("batch_id").parquet(self.path(name))
 
+    def not_seen_before(self, shots: DataFrame, batch_id: int) -> DataFrame:
+        """The shots that no earlier batch has written from a poll received before theirs."""
+        known = shots.sparkSession.read.schema(SEEN_SCHEMA).parquet(self.path("new_shots")).where(F.col("batch_id") < batch_id)
+        # Game ids grow with time, so these bounds skip the files of past games.
+        games = shots.agg(F.min(DOC_KEY).alias("low"), F.max(DOC_KEY).alias("high")).first()
+        known = known.where(F.col(DOC_KEY).between(games["low"], games["high"]))
+        order = F.struct("received_at", "first_snapshot_id")
+        firsts = known.groupBy(DOC_KEY, "event_idx").agg(F.min(order).alias("_seen"))
+        joined = shots.join(firsts, [DOC_KEY, "event_idx"], "left")
+        return joined.where(F.col("_seen").isNull() | (order < F.col("_seen"))).select(*shots.columns)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         parsed = parse_polls(batch).persist()
         try:
@@ -162,6 +176,8 @@ class LiveScorer:
                 "is_goal", "x_shot", "y_shot", "shot_type", "shot_distance", "shot_angle",
             )
             new = first_appearances(candidates).withColumnRenamed("snapshot_id", "first_snapshot_id")
+            if batch_id > 0:
+                new = self.not_seen_before(new, batch_id)
             self._write(new.select(*NEW_SHOT_COLUMNS, "received_at", "shot_distance", "shot_angle"), "new_shots", batch_id)
             if self.model is not None:
                 xg = registry.logistic_score(self.model)
@@ -203,8 +219,8 @@ class LiveScorer:
     def first_shots(self, spark: SparkSession, name: str) -> DataFrame:
         """Each shot of a shot table once, from the poll that was received first.
 
-        A batch writes what is first among its own polls and reads nothing of
-        earlier batches; late polls are settled here, however polls were grouped.
+        A shot is written again only when a late poll corrects it; its rows are
+        settled here, however polls were grouped.
         """
         rows = self.table(spark, name).withColumnRenamed("first_snapshot_id", "snapshot_id")
         return first_appearances(rows).withColumnRenamed("snapshot_id", "first_snapshot_id")
