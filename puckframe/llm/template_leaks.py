@@ -70,20 +70,41 @@ def _windows(texts: DataFrame, key: str, with_words: bool = True) -> DataFrame:
     return exploded.select(key, "window.*") if with_words else exploded
 
 
+def _lines(text: Column) -> Column:
+    """The text in lower case with single spaces and without empty lines."""
+    spaced = F.regexp_replace(F.lower(text), r"[^\S\n]+", " ")
+    return F.btrim(F.regexp_replace(spaced, r" ?\n[ \n]*", "\n"), F.lit(" \n"))
+
+
+def find_lines(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Pairs (doc_id, item) where whole lines of the document are the item's text, apart from case and spacing."""
+    items = items.select("item", _lines(F.col("text")).alias("lines")).where("lines <> ''")
+    longest = F.array_max(F.transform(F.split("lines", "\n"), lambda line: F.struct(F.length(line), line.alias("line"))))
+    items = items.withColumn("line", longest["line"])
+    docs = docs.select("doc_id", _lines(F.col("text")).alias("text"))
+    lines = docs.select("doc_id", F.explode(F.array_distinct(F.split("text", "\n"))).alias("line"))
+    candidates = cut_lineage(lines.join(items.select("item", "line"), "line").select("doc_id", "item").distinct())
+    framed = lambda name: F.concat(F.lit("\n"), name, F.lit("\n"))
+    return candidates.join(docs, "doc_id").join(items, "item").where(framed("text").contains(framed("lines"))).select("doc_id", "item").distinct()
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold a benchmark item: doc_id, item_id, covered_pct, changed_values.
 
     One row for each pair. ``changed_values`` counts the item's values that the
-    document replaced in one place or more. Null and empty texts hold nothing, and items of fewer
-    than five words, or mostly of placeholders, are never found. Repeated rows
-    of either table count once.
+    document replaced in one place or more. Items of fewer than five words, or
+    mostly of placeholders, are found where they fill whole lines of a document
+    unchanged. Null and empty texts hold nothing. Repeated rows of either table
+    count once. Several texts under one item_id, or under none, are searched
+    each; the one that is covered best is reported.
     """
-    items = _windows(benchmark.groupBy("item_id").agg(F.max("text").alias("text")), "item_id")
+    benchmark = cut_lineage(benchmark.select("item_id", "text").where("text IS NOT NULL").distinct().withColumn("item", F.xxhash64("item_id", "text")))
+    items = _windows(benchmark, "item")
     slot = lambda word: word.isin(NUMBER, NAME, UNIT)
     items = items.withColumnsRenamed({"place": "item_place", "own": "item_own"})
-    items = items.where(F.size(F.filter("kinds", lambda w: ~slot(w))) >= LEAST_PLAIN).dropDuplicates(["item_id", "item_place", "window"])
+    items = items.where(F.size(F.filter("kinds", lambda w: ~slot(w))) >= LEAST_PLAIN).dropDuplicates(["item", "item_place", "window"])
     items = cut_lineage(items)
-    sizes = items.groupBy("item_id").agg(F.countDistinct("item_place").alias("windows"))
+    sizes = items.groupBy("item").agg(F.countDistinct("item_place").alias("windows"))
     small = items.count() <= BROADCAST_WINDOWS
     sent = F.broadcast if small else lambda frame: frame
     docs = docs.select(F.col("doc_id").cast("long"), "text")
@@ -93,8 +114,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     bare = lambda word: F.lower(F.btrim(word, F.lit(_PUNCTUATION)))
     slots = F.filter(F.transform("kinds", lambda kind, i: F.when(slot(kind), F.struct(bare(F.get("item_own", i)).alias("asked"), bare(F.get("own", i)).alias("found")))), lambda s: s.isNotNull())
-    found = found.select("doc_id", "item_id", "item_place", (F.col("place") - F.col("item_place")).alias("shift"), slots.alias("slots"))
-    copies = found.groupBy("doc_id", "item_id", "shift").agg(F.collect_set(F.struct("item_place", "slots")).alias("seen"))
+    found = found.select("doc_id", "item", "item_place", (F.col("place") - F.col("item_place")).alias("shift"), slots.alias("slots"))
+    copies = found.groupBy("doc_id", "item", "shift").agg(F.collect_set(F.struct("item_place", "slots")).alias("seen"))
     copies = copies.withColumn("all_slots", F.flatten(F.transform("seen", lambda w: w["slots"]))).withColumn("slots", F.array_distinct("all_slots"))
     votes = F.transform("slots", lambda s: F.struct(s["asked"].alias("asked"), F.size(F.filter("all_slots", lambda x: x == s)).alias("votes"), s["found"].alias("found")))
     copies = copies.withColumn("votes", votes)
@@ -102,10 +123,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     stands = lambda s: (s["asked"] == s["found"]) | (F.array_max(F.filter("votes", lambda v: v["asked"] == s["asked"]))["found"] == s["found"])
     places = F.transform(F.filter("seen", lambda w: F.forall(w["slots"], stands)), lambda w: w["item_place"])
     changed = F.size(F.array_distinct(F.transform(F.filter("slots", lambda s: s["asked"] != s["found"]), lambda s: s["asked"])))
-    copies = copies.select("doc_id", "item_id", places.alias("places"), changed.alias("changed"))
-    pairs = copies.groupBy("doc_id", "item_id").agg(F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("covered"), F.min("changed").alias("changed_values"))
+    copies = copies.select("doc_id", "item", places.alias("places"), changed.alias("changed"))
+    pairs = copies.groupBy("doc_id", "item").agg(F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("covered"), F.min("changed").alias("changed_values"))
     covered = (100 * F.col("covered") / F.col("windows")).alias("covered_pct")
-    return pairs.join(sizes, "item_id").where(100 * F.col("covered") >= LEAST_COVERED_PCT * F.col("windows")).select("doc_id", "item_id", covered, "changed_values")
+    leaks = pairs.join(sizes, "item").where(100 * F.col("covered") >= LEAST_COVERED_PCT * F.col("windows")).select("doc_id", "item", covered, "changed_values")
+    without_windows = cut_lineage(benchmark.join(sizes, "item", "left_anti"))
+    if not without_windows.isEmpty():
+        leaks = leaks.unionByName(find_lines(docs, without_windows).withColumns({"covered_pct": F.lit(100.0), "changed_values": F.lit(0)}))
+    best = F.max_by(F.struct("covered_pct", "changed_values"), F.struct("covered_pct", -F.col("changed_values")))
+    leaks = leaks.join(benchmark.select("item", "item_id"), "item").groupBy("doc_id", "item_id").agg(best.alias("best"))
+    return leaks.select("doc_id", "item_id", "best.*")
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -140,6 +140,18 @@ def test_leaks_with_new_values(spark):
     assert {(r.doc_id, r.item_id, r.changed_values) for r in found} == {(1, 1, 0), (2, 1, 2), (3, 1, 1), (6, 1, 2)}
 
 
+def test_every_text_of_a_benchmark_is_searched(spark):
+    # Made-up questions: two texts under one id, two without an id, a short one, and one of numbers.
+    long = [_prose(s, 12) for s in (50, 51, 52)]
+    items = [(1, long[0]), (1, long[1]), (None, long[2]), (None, "Name this  river"), (2, "12 30 42 17 9\n11 5 8"), (3, ""), (4, None)]
+    benchmark = spark.createDataFrame(items + items[:1], "item_id long, text string")
+    texts = [f"Before. {long[0]} After.", long[1], long[2], "A quiz\n name this river \nand more", "We name this river daily", "Sums:\n12 30 42  17 9\n\n 11 5 8", "12 30 42 17 9\n11 5 7", "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = template_leaks.find_leaks(docs.unionByName(docs), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.covered_pct) for r in found) == [(0, 1, 100), (1, 1, 100), (2, None, 100), (3, None, 100), (5, 2, 100)]
+    assert template_leaks.find_leaks(docs.limit(0), benchmark).isEmpty() and template_leaks.find_leaks(docs, benchmark.limit(0)).isEmpty()
+
+
 def test_leaks_with_new_names_that_begin_sentences(spark):
     # Made-up question.
     item = "Miller has 12 cows on the farm. Miller sells five of them at the market. Miller then buys two more. How many cows are on the farm now?"
