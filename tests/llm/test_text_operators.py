@@ -233,10 +233,22 @@ def test_pages(spark):
     assert found == {i: "Title & more First block here. Second block" for i in range(5)} | {9: "", 10: ""}
 
 
+@pytest.mark.parametrize("stories", [True, False])
+def test_hosts_built_from_divs_agree_on_the_article(spark, stories):
+    # Made-up pages: a site bar that all share, the article, and a box with links to other stories.
+    page = '<body><div class="top">The Daily Lake</div><div class="wrap"><div class="text"><h1>Title {0}</h1><p>Lead <span class="ad">Buy <span>now</span></span>{0}.</p><p class="advert">Buy a boat</p><div class="part"><p>{1} <math><mi>x</mi><annotation>tex</annotation></math></p></div></div>{2}</div></body>'
+    box = '<div class="latest"><p><a href="/{0}">Another story, number {0}</a></p><p><a href="/x">One more</a></p></div>'
+    texts = {i: _prose(100 + i, 30) for i in range(8)}
+    rows = [(i, f"http://h.example.com/{i}", page.format(i, text, box.format(i) if stories else "")) for i, text in texts.items()]
+    found = host_paths.extract_pages(spark.createDataFrame(rows + rows[:1], "page_id long, url string, html string")).collect()
+    assert {(r.page_id, r.text) for r in found} == {(i, f"Title {i} Lead {i}. {text} x") for i, text in texts.items()} and len(found) == 9
+    assert host_paths.extract_pages(spark.createDataFrame([], "page_id long, url string, html string")).isEmpty()
+
+
 def test_pages_keep_title_and_lead():
     page = "<body><article><h1>Title</h1><p>A lead.</p><div class=content><p>{}</p></div></article></body>"
     text = _prose(4, 40)
-    own = host_paths.best_container(host_paths.text_blocks(page.format(text)))
+    own = host_paths.own_container(host_paths.text_blocks(page.format(text)))
     assert host_paths.main_text(page.format(text), [own]) == f"Title A lead. {text}"
     assert host_paths.main_text(f"<body><div><h1>Title</h1><div><p>{text}</div></div></body>", []) == f"Title {text}"
     # A small box under the host's path is not the article.
