@@ -76,3 +76,19 @@ def dense_rank_within(
     ones = df.withColumn("_one", F.lit(1.0))
     ranked = running_totals(ones, group_cols, order, order_names, ["_one"])
     return ranked.withColumn("_rank", F.col("_one_cum").cast("long")).drop("_one", "_one_cum")
+
+
+def last_so_far(df: DataFrame, value: str, order: list[str], name: str, num_partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the latest ``value`` that is not null at or before each row in ``order``.
+
+    Every range of rows carries its own values forward; what a range hands on to
+    the later ones is one row for each range.
+    """
+    n = num_partitions or _partitions(df)
+    ranged = df.repartitionByRange(n, *order).withColumn(PID, F.spark_partition_id())
+    so_far = Window.partitionBy(PID).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = cut_lineage(ranged.withColumn("_last", F.last(value, ignorenulls=True).over(so_far)))
+    ends = local.groupBy(PID).agg(F.max_by("_last", F.struct(*order)).alias("_end"))
+    before = Window.orderBy(PID).rowsBetween(Window.unboundedPreceding, -1)
+    handed_on = ends.select(PID, F.last("_end", ignorenulls=True).over(before).alias("_before"))
+    return local.join(F.broadcast(handed_on), PID).select(*df.columns, F.coalesce("_last", "_before").alias(name))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from puckframe.operators.ranking import running_totals
+from puckframe.operators.ranking import last_so_far
 
 READY = "READY"
 
@@ -98,20 +98,9 @@ def replay_model_switches(
         .agg(F.min_by("version", F.struct("registered_at", "version")).alias("v"))
         .select(F.lit(start_model).alias("start_name"), F.col("v").alias("start_version"))
     )
-    # The active model after a request is the k-th accepted request, where k
-    # is the running count of accepted requests up to it (an exact,
-    # distributed running total); an equi-join on k then attaches it.
-    order = [F.col("requested_at"), F.col("request_id")]
-    counted = running_totals(
-        checked.withColumn("_a", F.col("accepted").cast("double")), [], order,
-        ["requested_at", "request_id"], ["_a"],
-    ).withColumn("_k", F.col("_a_cum").cast("long"))
-    chosen = counted.where(F.col("accepted")).select(
-        F.col("_k").alias("_ck"), F.col("model_name").alias("_cm"), F.col("version").alias("_cv")
-    )
-    out = counted.join(chosen, F.col("_k") == F.col("_ck"), "left").withColumn(
-        "_active", F.when(F.col("_ck").isNotNull(), F.struct(F.col("_cm").alias("model_name"), F.col("_cv").alias("version")))
-    )
+    named = F.struct("model_name", "version")
+    switched = checked.withColumn("_switch", F.when(F.col("accepted"), named))
+    out = last_so_far(switched, "_switch", ["requested_at", "request_id"], "_active")
     start_name = start.select("start_name").scalar()
     start_version = start.select("start_version").scalar()
     return out.select(
