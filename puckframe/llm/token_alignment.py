@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from puckframe.session import cut_lineage, read_table
 
 #: Characters of text that are aligned at a time, and that share one chunk's table of pairs.
-SLICE_CHARS = 1_000_000
+SLICE_CHARS = 2_500_000
 CHUNK_CHARS = 12_000_000
 #: Byte ends within a document take this many bits of a join key, the document's number the others.
 _END_BITS = 40
@@ -39,7 +39,6 @@ _CHUNKS = (
     "chunk long, doc_id array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>, groups_sha256 array<string>, "
     "pairs array<long>, documents array<long>, n_pairs array<int>, pair_at array<int>, times array<int>"
 )
-_TOTALS = pa.struct([("pair", pa.int64()), ("documents", pa.int64()), ("best", pa.bool_())])
 _DOCUMENTS = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
 
 
@@ -60,6 +59,7 @@ class TokenizerPair:
         pieces = map(self.b.id_to_piece, range(self.b.get_piece_size()))
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
         self.sizes_a, self.sizes_b = (np.array([len(x) for x in own]) for own in (self.bytes_a, self.bytes_b))
+        self.all_a, self.all_b = (pa.array(own, pa.large_binary()) for own in (self.bytes_a, self.bytes_b))
         self.space_b = self.b.piece_to_id("▁")
         numbers = np.arange(max(len(self.bytes_a), len(self.bytes_b))).astype(str).astype(object)
         #: Each id in decimal with "," after it, then "|", then ";".
@@ -67,13 +67,30 @@ class TokenizerPair:
 
     def encode(self, pieces: list[str]) -> tuple[pa.ListArray, pa.ListArray, np.ndarray]:
         """Ids of both tokenizers for each piece behind a space, and whether both give the piece's bytes."""
-        ids_a = [found.ids for found in self.a.encode_batch_fast([" " + p for p in pieces], add_special_tokens=False)]
+        spaced = [" " + p for p in pieces]
+        ids_a = [found.ids for found in self.a.encode_batch_fast(spaced, add_special_tokens=False)]
         ids_b = [found or [self.space_b] for found in self.b.encode(pieces, num_threads=1)]
-        exact = np.ones(len(pieces), bool)
-        for i, (piece, own_a, own_b) in enumerate(zip(pieces, ids_a, ids_b, strict=True)):
-            whole = b" " + piece.encode()
-            exact[i] = b"".join(map(self.bytes_a.__getitem__, own_a)) == whole == b"".join(map(self.bytes_b.__getitem__, own_b))
-        return pa.array(ids_a, pa.list_(pa.int32())), pa.array(ids_b, pa.list_(pa.int32())), exact
+        lists_a, lists_b = (pa.array(ids, pa.list_(pa.int32())) for ids in (ids_a, ids_b))
+        whole = pa.array(spaced, pa.large_string()).cast(pa.large_binary())
+        return lists_a, lists_b, _spell(lists_a, self.all_a, whole) & _spell(lists_b, self.all_b, whole)
+
+
+def _joined(parts: pa.LargeBinaryArray) -> np.ndarray:
+    """The bytes of all parts, one after the other."""
+    return np.frombuffer(parts.buffers()[2] or b"", np.uint8)[: pc.sum(pc.binary_length(parts)).as_py() or 0]
+
+
+def _spell(lists: pa.ListArray, token_bytes: pa.LargeBinaryArray, whole: pa.LargeBinaryArray) -> np.ndarray:
+    """Whether each list's tokens, joined, are the bytes of ``whole`` at its place."""
+    tokens, sizes = token_bytes.take(lists.flatten()), pc.binary_length(whole).to_numpy()
+    ends = np.append(0, np.cumsum(pc.binary_length(tokens).to_numpy()))[lists.offsets.to_numpy()]
+    same = np.diff(ends) == sizes
+    if not same.all():  # compare only lists of the right length
+        tokens = token_bytes.take(lists.filter(pa.array(same)).flatten())
+        whole = whole.filter(pa.array(same))
+    differs = np.append(0, np.cumsum(_joined(tokens) != _joined(whole)))
+    same[same] = np.diff(differs[np.append(0, np.cumsum(sizes[same]))]) == 0
+    return same
 
 
 @lru_cache(maxsize=2)
@@ -200,18 +217,16 @@ def pair_counts(chunks: DataFrame) -> DataFrame:
     return counts.join(most, F.col("a") == F.col("of_a")).select("pair", "a", "b", "documents", (F.col("documents") == F.col("most")).alias("best"))
 
 
-def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up each document's links from its chunk's totals."""
-    for batch in batches:
-        for i in range(batch.num_rows):
-            row = {name: batch.column(name)[i].values for name in batch.schema.names if name != "chunk"}
-            found = row["totals"] or pa.array([], _TOTALS)  # null if the chunk has no tokens
-            totals, best = (found.field(name).to_numpy(zero_copy_only=False) for name in ("documents", "best"))
-            at, times = row["pair_at"].to_numpy(), row["times"].to_numpy().astype(np.int64)
-            ends = np.cumsum(row["n_pairs"].to_numpy())
-            sums = [np.diff(np.append(0, np.cumsum(x))[np.append(0, ends)]) for x in (times * best[at].astype(np.int64), times * totals[at].astype(np.int64))]
-            columns = [row[name] for name in ("doc_id", "n_a", "n_b", "n_groups", "n_links")] + [pa.array(x, pa.int64()) for x in sums] + [row["groups_sha256"]]
-            yield pa.RecordBatch.from_arrays(columns, [field.split()[0] for field in _DOCUMENTS.split(", ")])
+def _summed(chunk: pa.Table, totals: pa.Table) -> pa.Table:
+    """Add up the links of each document of a chunk from the totals of the chunk's pairs."""
+    row = {name: chunk.column(name).combine_chunks().flatten() for name in chunk.column_names if name != "chunk"}
+    order = np.argsort(totals["pair"].to_numpy())  # pair_at counts the chunk's pairs in this order
+    documents, best = (totals[name].to_numpy()[order].astype(np.int64) for name in ("documents", "best"))
+    at, times = row["pair_at"].to_numpy(), row["times"].to_numpy().astype(np.int64)
+    ends = np.append(0, np.cumsum(row["n_pairs"].to_numpy()))
+    sums = [np.diff(np.append(0, np.cumsum(times * x[at]))[ends]) for x in (best, documents)]
+    columns = [row[name] for name in ("doc_id", "n_a", "n_b", "n_groups", "n_links")] + [pa.array(x, pa.int64()) for x in sums] + [row["groups_sha256"]]
+    return pa.table(columns, [field.split()[0] for field in _DOCUMENTS.split(", ")])
 
 
 def align_documents(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
@@ -226,11 +241,10 @@ def align_documents(docs: DataFrame, byte_file: str, piece_file: str) -> DataFra
     table gives no rows.
     """
     chunks = align_chunks(docs, byte_file, piece_file)
-    wanted = chunks.select("chunk", F.explode("pairs").alias("pair"))
-    found = wanted.join(pair_counts(chunks).select("pair", "documents", "best"), "pair").groupBy(F.col("chunk").alias("of_chunk"))
-    totals = found.agg(F.sort_array(F.collect_list(F.struct("pair", "documents", "best"))).alias("totals"))
-    joined = chunks.drop("pairs", "documents").join(totals, F.col("chunk") == F.col("of_chunk"), "left").drop("of_chunk")
-    return joined.mapInArrow(_summed, _DOCUMENTS)
+    wanted = chunks.select(F.col("chunk").alias("of_chunk"), F.explode("pairs").alias("pair"))
+    totals = wanted.join(pair_counts(chunks).select("pair", "documents", "best"), "pair")
+    # A task holds one chunk with its totals at a time, however many chunks it gets.
+    return chunks.drop("pairs", "documents").groupBy("chunk").cogroup(totals.groupBy("of_chunk")).applyInArrow(_summed, _DOCUMENTS)
 
 
 def token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

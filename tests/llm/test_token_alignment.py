@@ -71,3 +71,18 @@ def test_tables_without_tokens(spark, files):
     docs = spark.createDataFrame([(None, None), (1, ""), (1, "")], "doc_id long, text string")
     assert sorted(map(tuple, token_alignment.align_documents(docs, *files).collect()), key=str) == [(1, 0, 0, 0, 0, 0, 0, "")] * 2 + [(None, 0, 0, 0, 0, 0, 0, "")]
     assert token_alignment.align_documents(docs.limit(0), *files).collect() == []
+
+
+def test_a_task_holds_one_chunk_at_a_time(spark, files, monkeypatch):
+    # Made-up texts in many chunks: each group holds one of them, with just its own pairs.
+    monkeypatch.setattr(token_alignment, "SLICE_CHARS", 100)
+    monkeypatch.setattr(token_alignment, "CHUNK_CHARS", 100)
+    add_up = token_alignment._summed
+
+    def checked(chunk, totals):
+        assert chunk.num_rows == 1 and totals.num_rows == len(set(chunk["pair_at"][0].as_py()))
+        return add_up(chunk, totals)
+
+    monkeypatch.setattr(token_alignment, "_summed", checked)
+    docs = spark.createDataFrame([(i, f"text {i} of some words " * 5) for i in range(60)], "doc_id long, text string").coalesce(1)
+    assert token_alignment.align_documents(docs, *files).count() == 60
