@@ -25,7 +25,8 @@ from __future__ import annotations
 
 import math
 import sys
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -42,6 +43,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Rows scored together in one NumPy step; bounds task memory to about
 # ROW_CHUNK x leaves x depth doubles.
 ROW_CHUNK = 32
+#: Deepest trees whose contributions are tabled: a leaf has two to the power of its depth patterns.
+TABLE_DEPTH = 6
 
 
 @dataclass
@@ -106,14 +109,37 @@ class Ensemble:
 
     def contributions(self, x: np.ndarray) -> np.ndarray:
         """Exact path-dependent Shapley values: shape (rows, n_features)."""
-        n, n_leaves, d = x.shape[0], len(self.value), self.depth
+        out = np.zeros((len(x), self.n_features + 1))
+        flat_feat = self.slot_feat.ravel()
+        if self.depth <= TABLE_DEPTH:
+            table, splits, groups, places = self._tables
+            goes_left = np.where(self.is_cat.ravel()[splits], self._in_left(x, splits), x[:, self.feat.ravel()[splits]] <= self.thr.ravel()[splits])
+            holds = np.concatenate([goes_left, ~goes_left, np.ones((len(x), 1), bool)], axis=1)
+            holds = holds[:, groups].all(axis=2).astype(np.uint8)
+            for r, own in enumerate(holds):
+                pattern = np.arange(len(self.value)) << self.depth
+                for u in range(self.depth):
+                    pattern += own[places[:, u]].astype(np.int64) << u
+                out[r] = np.bincount(flat_feat, weights=table[pattern].ravel(), minlength=self.n_features + 1)
+            return out[:, : self.n_features]
         cond = self._conditions(x).astype(float)
-        # p: the row follows every split on the slot's feature; z: cover share.
-        p = np.ones((n, n_leaves, d))
-        z = np.ones((n_leaves, d))
-        rows = np.arange(n_leaves)
+        # p: the row follows every split on the slot's feature.
+        p, leaves = np.ones(cond.shape), np.arange(len(self.value))
+        for i in range(self.depth):
+            p[:, leaves, self.slot[:, i]] *= cond[:, :, i]
+        for r, phi in enumerate(self._shapley(p)):
+            out[r] = np.bincount(flat_feat, weights=phi.ravel(), minlength=self.n_features + 1)
+        return out[:, : self.n_features]
+
+    def _in_left(self, x: np.ndarray, splits: np.ndarray) -> np.ndarray:
+        category = np.clip(np.nan_to_num(x[:, self.feat.ravel()[splits]], nan=0.0), 0, 62).astype(np.int64)
+        return ((self.catmask.ravel()[splits] >> category) & 1).astype(bool)
+
+    def _shapley(self, p: np.ndarray) -> np.ndarray:
+        """Contribution of each leaf's slots when the row follows (1) or leaves (0) their splits."""
+        n, n_leaves, d = p.shape
+        z, rows = np.ones((n_leaves, d)), np.arange(n_leaves)  # cover share by slot
         for i in range(d):
-            p[:, rows, self.slot[:, i]] *= cond[:, :, i]
             z[rows, self.slot[:, i]] *= self.frac[:, i]
         weights = np.array([math.factorial(s) * math.factorial(d - 1 - s) / math.factorial(d) for s in range(d)])
         v = (self.value * self.tree_weights[self.tree])[None, :]
@@ -129,12 +155,30 @@ class Ensemble:
                 coef = coef * zk[None] + shifted
             total = np.tensordot(weights, coef, axes=1)
             phi[:, :, u] = v * (p[:, :, u] - z[None, :, u]) * total
-        out = np.zeros((n, self.n_features + 1))
-        flat_feat = self.slot_feat.reshape(-1)
-        flat_phi = phi.reshape(n, -1)
-        for r in range(n):
-            out[r] = np.bincount(flat_feat, weights=flat_phi[r], minlength=self.n_features + 1)
-        return out[:, : self.n_features]
+        return phi
+
+    @cached_property
+    def _tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """What rows need to look their contributions up, since a leaf gives rows that follow the same slots the same.
+
+        The contributions by leaf and pattern of followed slots; one position of each
+        different split; the different groups of splits that a slot asks for; and each
+        slot's group. Groups count splits going left, then right, then one that always holds.
+        """
+        n_leaves, d = self.feat.shape
+        patterns = (np.arange(1 << d)[:, None] >> np.arange(d)) & 1
+        table = np.empty((n_leaves, 1 << d, d))
+        for i, pattern in enumerate(patterns.astype(float)):
+            table[:, i] = self._shapley(np.broadcast_to(pattern, (1, n_leaves, d)))[0]
+        kinds = np.stack([self.feat.ravel(), self.is_cat.ravel(), self.thr.ravel().view(np.int64), self.catmask.ravel()], axis=1)
+        _, splits, which = np.unique(kinds, axis=0, return_index=True, return_inverse=True)
+        always = 2 * len(splits)
+        asked = np.where(self.valid, which.reshape(n_leaves, d) + np.where(self.left, 0, len(splits)), always)
+        by_slot, leaves = np.full((n_leaves, d, d), always), np.arange(n_leaves)
+        for i in range(d):
+            by_slot[leaves, self.slot[:, i], i] = asked[:, i]
+        groups, places = np.unique(np.sort(by_slot.reshape(-1, d), axis=1), axis=0, return_inverse=True)
+        return table.reshape(-1, d), splits, groups, places.reshape(n_leaves, d)
 
 
 def _paths(nodes: pd.DataFrame) -> list[list[tuple]]:
@@ -236,7 +280,7 @@ def read_ensemble(spark, model, n_features: int) -> Ensemble:
 
 def _share(rows: DataFrame, ensemble: Ensemble):
     """Broadcast the ensemble as plain arrays, so executors need no copy of this package."""
-    return rows.sparkSession.sparkContext.broadcast(dict(vars(ensemble)))
+    return rows.sparkSession.sparkContext.broadcast({f.name: getattr(ensemble, f.name) for f in fields(ensemble)})
 
 
 def _chunks(pdf: pd.DataFrame, size: int = ROW_CHUNK):

@@ -114,3 +114,14 @@ def test_shap_matches_brute_force_and_adds_up(spark, toy):
             assert phi[(rid, f"f{j}")] == pytest.approx(exact, abs=1e-9)
             total += phi[(rid, f"f{j}")]
         assert total == pytest.approx(raw[rid], abs=1e-6)
+
+
+def test_tabled_contributions_are_those_of_the_formula(spark, toy, monkeypatch):
+    ens = trees.read_ensemble(spark, _fit(toy, 6, depth=4), len(toy.first()["features"]))
+    x = np.array([r["x"] for r in toy.select(vector_to_array("features").alias("x")).collect()])
+    x[::7, -1] = np.nan
+    tabled, calls = ens.contributions(x), []
+    monkeypatch.setattr(trees.Ensemble, "_shapley", lambda self, p, own=trees.Ensemble._shapley: calls.append(len(p)) or own(self, p))
+    assert np.array_equal(ens.contributions(x), tabled) and not calls  # more rows only look values up
+    monkeypatch.setattr(trees, "TABLE_DEPTH", 0)
+    assert ens.contributions(x) == pytest.approx(tabled, abs=1e-12) and calls == [len(x)]
