@@ -41,7 +41,7 @@ from puckframe.llm.words import hashed_windows, hashed_words, mix, packed, range
 from puckframe.session import cut_lineage, read_table
 
 #: Words that a task holds before it deals their shingles out.
-CHUNK_WORDS = 3_000_000
+CHUNK_WORDS = 2_000_000
 #: A sketch has this many 64-bit words. Bit i tells whether an odd number of the set's shingles fall on i.
 SKETCH_WORDS = 8
 #: A class is cut into blocks of about this many shingles, and this many sets, to count its links.
