@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from puckframe.functions import clock
 from puckframe.operators import features, orientation, sequence
 from puckframe.operators import plays as plays_ops
+from puckframe.session import cut_lineage
 from puckframe.sources import feeds, registry, schemas
 
 HTTP_OK = 200
@@ -294,13 +295,15 @@ def scoreboard(summary: DataFrame, scored: DataFrame) -> DataFrame:
 
 
 def latest_shot(polls: DataFrame) -> DataFrame:
-    """Last located shot and shot count per game from its newest usable poll (batch)."""
-    parsed = parse_polls(polls)
-    docs = poll_documents(parsed)
-    newest_ids = docs.groupBy("live_game_id").agg(
+    """Last located shot and shot count per game from its newest usable poll (batch).
+
+    All polls are parsed once to tell which are usable. Only the newest ones are
+    parsed again, and stored, because several steps read them.
+    """
+    newest_ids = poll_documents(parse_polls(polls)).groupBy(F.col("live_game_id").alias("game_id")).agg(
         F.max_by("snapshot_id", F.struct("polled_at", "snapshot_id")).alias("snapshot_id")
     )
-    newest = docs.join(newest_ids, ["live_game_id", "snapshot_id"], "left_semi")
+    newest = cut_lineage(poll_documents(parse_polls(polls.join(cut_lineage(newest_ids), ["game_id", "snapshot_id"], "left_semi"))))
     plays = plays_ops.flatten_plays(newest.drop("live_game_id", "snapshot_id", "polled_at", "received_at"))
     shots = _restore_game(plays_ops.shot_events(plays), _poll_meta(newest))
     agg = shots.groupBy(DOC_KEY).agg(

@@ -48,3 +48,9 @@ def test_only_one_complete_object_is_valid_json(spark):
     polls = spark.createDataFrame([(i, 1, 200, b) for i, b in bodies.items()], "snapshot_id long, game_id long, http_status int, body string")
     reasons = {r.snapshot_id: r.reason for r in live.snapshot_quarantine(polls).collect()}
     assert [i for i in bodies if reasons.get(i) == "bad_json"] == [1, 2, 3, 4, 8, 9]
+
+
+def test_latest_shot_parses_polls_before_its_steps(spark, sf0001):
+    found = live.latest_shot(read_table(spark, sf0001, "live_snapshots"))
+    assert "from_json" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert found.count() == found.select("game_id").distinct().count() > 0
