@@ -37,11 +37,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from puckframe.llm.components import smallest_reachable
-from puckframe.llm.words import hashed_windows, hashed_words, mix, packed, range_edges, unpacked
+from puckframe.llm.words import hashed_windows, hashed_words, mix, packed, range_edges, text_slices, unpacked
 from puckframe.session import cut_lineage, read_table
 
 #: Words that a task holds before it deals their shingles out.
-CHUNK_WORDS = 2_000_000
+CHUNK_WORDS = 1_000_000
+#: Bytes of text whose words are found at a time.
+SLICE_BYTES = 2_000_000
 #: A sketch has this many 64-bit words. Bit i tells whether an odd number of the set's shingles fall on i.
 SKETCH_WORDS = 8
 #: A class is cut into blocks of about this many shingles, and this many sets, to count its links.
@@ -215,12 +217,13 @@ def _dealer(size: int, buckets: int):
         part, held, count = TaskContext.get().partitionId(), [], 0
         chunk = part << 32
         for batch in batches:
-            words, first = hashed_words(batch.column(1))
-            held.append((batch.column(0).to_numpy(zero_copy_only=False), words, np.diff(first)))
-            count += len(words)
-            if count >= CHUNK_WORDS:
-                yield from _deal_chunk(chunk, held, size, buckets)
-                chunk, held, count = chunk + 1, [], 0
+            for begin, end in text_slices(batch.column(1), SLICE_BYTES):
+                words, first = hashed_words(batch.column(1)[begin:end])
+                held.append((batch.column(0)[begin:end].to_numpy(zero_copy_only=False), words, np.diff(first)))
+                count += len(words)
+                if count >= CHUNK_WORDS:
+                    yield from _deal_chunk(chunk, held, size, buckets)
+                    chunk, held, count = chunk + 1, [], 0
         if held:
             yield from _deal_chunk(chunk, held, size, buckets)
 

@@ -46,6 +46,19 @@ def test_words_match_a_plain_split():
     assert len(set(zip(flat, hashes.tolist()))) == len(set(flat)) == len(set(hashes.tolist()))
 
 
+def test_prefix_join_holds_few_words_at_a_time(monkeypatch):
+    sizes, find = [], prefix_join.hashed_words
+    monkeypatch.setattr(prefix_join, "TaskContext", type("Task", (), {"get": classmethod(lambda cls: cls()), "partitionId": lambda self: 3}))
+    monkeypatch.setattr(prefix_join, "SLICE_BYTES", 5000)
+    monkeypatch.setattr(prefix_join, "CHUNK_WORDS", 1000)
+    monkeypatch.setattr(prefix_join, "hashed_words", lambda texts: sizes.append(len(texts)) or find(texts))
+    pa = __import__("pyarrow")
+    batch = pa.RecordBatch.from_arrays([pa.array(range(100)), pa.array([_prose(i, 100) for i in range(100)])], ["doc_id", "text"])
+    dealt = [r for part in prefix_join._dealer(5, 4)([batch]) for r in part.to_pylist()]
+    about = [np.frombuffer(r["about"], prefix_join._ABOUT)["doc_id"].tolist() for r in dealt if r["about"]]
+    assert max(sizes) < 12 and len(about) > 5 and sum(about, []) == list(range(100))
+
+
 @pytest.mark.parametrize("block_sets", [1000, 2])
 def test_prefix_join_matches_all_pairs(docs, texts, monkeypatch, block_sets):
     monkeypatch.setattr(prefix_join, "BLOCK_SETS", block_sets)
