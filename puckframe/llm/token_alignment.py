@@ -1,11 +1,12 @@
 """Align the tokens of two tokenizers over a corpus and count which ones go together.
 
-Texts become Arrow lists of tokens. Flattened, with their document as parent, the
-tokens get running byte ends within each document. A hash join on document and end
-lays both tokenizers' tokens side by side: each row is a stretch of bytes that one
-token of either side covers, so it links the two. Where a token of both sides ends,
-a group of equal text ends. Each task counts the documents of its token pairs, Spark
-adds the counts up and hands every chunk of documents the totals of its own pairs.
+Texts become Arrow lists of tokens; words that repeat are encoded once per worker.
+Flattened, with their document as parent, the tokens get running byte ends within each
+document. A hash join on document and end lays both tokenizers' tokens side by side:
+each row is a stretch of bytes that one token of either side covers, so it links the
+two. Where a token of both sides ends, a group of equal text ends. Each task counts the
+documents of its token pairs, Spark adds the counts up and hands every chunk of
+documents the totals of its own pairs.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,8 @@ from puckframe.session import cut_lineage, read_table
 #: Characters of text that are aligned at a time, and that share one chunk's table of pairs.
 SLICE_CHARS = 2_500_000
 CHUNK_CHARS = 12_000_000
+#: Memory for the pieces of text that a worker has met and their ids; beyond it the worker starts afresh.
+KEPT_BYTES = 32_000_000
 #: Byte ends within a document take this many bits of a join key, the document's number the others.
 _END_BITS = 40
 #: White space as tokenizers see it. Neither tokenizer joins what comes before a space to it, unless that is white space too.
@@ -64,6 +68,20 @@ class TokenizerPair:
         numbers = np.arange(max(len(self.bytes_a), len(self.bytes_b))).astype(str).astype(object)
         #: Each id in decimal with "," after it, then "|", then ";".
         self.written = pa.array(np.stack([numbers + mark for mark in ",|;"], axis=1).ravel(), pa.large_string())
+        self.known = self._encoded(pa.array([], pa.string()))
+
+    def places(self, pieces: pa.StringArray) -> pa.Array:
+        """Where ``known`` has each of some distinct pieces, after encoding those that it lacks."""
+        if self.known.nbytes > KEPT_BYTES:
+            self.known = self.known.slice(0, 0)
+        new = pieces.filter(pc.invert(pc.is_in(pieces, value_set=self.known["piece"])))
+        if len(new):
+            self.known = pa.concat_tables([self.known, self._encoded(new)]).combine_chunks()
+        return pc.index_in(pieces, value_set=self.known["piece"])
+
+    def _encoded(self, pieces: pa.StringArray) -> pa.Table:
+        ids_a, ids_b, exact = self.encode(pieces.to_pylist())
+        return pa.table({"piece": pieces, "a": ids_a, "b": ids_b, "exact": exact})
 
     def encode(self, pieces: list[str]) -> tuple[pa.ListArray, pa.ListArray, np.ndarray]:
         """Ids of both tokenizers for each piece behind a space, and whether both give the piece's bytes."""
@@ -98,11 +116,12 @@ def _loaded(byte_json: str, piece_model: bytes) -> TokenizerPair:
     return TokenizerPair(byte_json, piece_model)
 
 
-def _pieces(text: str) -> list[str]:
-    """Parts of a text that encode on their own, each without the space before it."""
-    if _WIDE_SPACE.search(text) or text[:1] == " ":
-        return [part[1:] for part in _CUT.split(" " + text)]
-    return text.split(" ")
+def _pieces(texts: list[str]) -> pa.ListArray:
+    """Parts of each text that encode on their own, each without the space before it."""
+    wide = np.array([not text or text[0] == " " or _WIDE_SPACE.search(text) is not None for text in texts], bool)
+    at_spaces = pc.split_pattern(pa.array(compress(texts, ~wide), pa.string()), " ")
+    others = pa.array([[part[1:] for part in _CUT.split(" " + text)] if text else [] for text in compress(texts, wide)], pa.list_(pa.string()))
+    return pa.concat_arrays([at_spaces, others]).take(pa.array(np.argsort(np.argsort(wide, kind="stable"))))
 
 
 def _tokens(lists: pa.ListArray, sizes: np.ndarray, of_document: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -119,12 +138,12 @@ class AlignedSlice:
     """Some texts' tokens side by side: counts and group checksums by text, and its links by pair of ids."""
 
     def __init__(self, texts: list[str], tokenizers: TokenizerPair) -> None:
-        split = [_pieces(text) if text else [] for text in texts]
-        of_document = np.repeat(np.arange(len(texts)), [len(own) for own in split])
-        pieces = pa.array([piece for own in split for piece in own], pa.string()).dictionary_encode()
-        lists_a, lists_b, exact = tokenizers.encode(pieces.dictionary.to_pylist())
-        at = pieces.indices.to_numpy()
-        inexact = np.bincount(of_document, weights=~exact[at], minlength=len(texts)) > 0
+        split = _pieces(texts)
+        of_document = pc.list_parent_indices(split).to_numpy()
+        pieces = split.flatten().dictionary_encode()
+        at = tokenizers.places(pieces.dictionary).take(pieces.indices).to_numpy()
+        lists_a, lists_b, exact = (tokenizers.known[name].combine_chunks() for name in ("a", "b", "exact"))
+        inexact = np.bincount(of_document, weights=~exact.to_numpy(zero_copy_only=False)[at], minlength=len(texts)) > 0
         used = ~inexact[of_document]
         at, of_document = pa.array(at[used]), of_document[used]
         a, in_a, key_a = _tokens(lists_a.take(at), tokenizers.sizes_a, of_document)

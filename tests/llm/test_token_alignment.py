@@ -86,3 +86,14 @@ def test_a_task_holds_one_chunk_at_a_time(spark, files, monkeypatch):
     monkeypatch.setattr(token_alignment, "_summed", checked)
     docs = spark.createDataFrame([(i, f"text {i} of some words " * 5) for i in range(60)], "doc_id long, text string").coalesce(1)
     assert token_alignment.align_documents(docs, *files).count() == 60
+
+
+def test_a_worker_encodes_a_piece_once(files, monkeypatch):
+    tokenizers = token_alignment.TokenizerPair(open(files[0], encoding="utf-8").read(), open(files[1], "rb").read())
+    encoded, encode = [], tokenizers.encode
+    monkeypatch.setattr(tokenizers, "encode", lambda pieces: encoded.extend(pieces) or encode(pieces))
+    first, second = (token_alignment.AlignedSlice(texts, tokenizers).checksums for texts in (["one two", "two one two"], ["two one two", "", "one three"]))
+    assert sorted(encoded) == ["one", "three", "two"] and second[:2] == [first[1], ""]
+    # Without room for what it met, it starts afresh and finds the same.
+    monkeypatch.setattr(token_alignment, "KEPT_BYTES", 0)
+    assert token_alignment.AlignedSlice(["one two", "two one two"], tokenizers).checksums == first and len(encoded) == 5
